@@ -262,12 +262,13 @@ def _variances(points: DataFrame, groups, width: int, features_col: str, group_c
 
 def fit_many(points: DataFrame, specs: list[FitSpec], *, id_col: str = "id", features_col: str = "features",
              group_col: str | None = None, order_cols: list[str] | None = None,
-             skip_small_groups: bool = False) -> list[FitResult | None]:
+             skip_small_groups: bool = False, on_snapshot=None) -> list[FitResult | None]:
     """Run every fit in ``specs`` over ``points``, sharing each pass.
 
     Returns one :class:`FitResult` per spec, in order.  With
     ``skip_small_groups`` a grouped fit whose group has fewer than k points
-    yields ``None`` instead of raising.
+    yields ``None`` instead of raising.  ``on_snapshot(spec_index, snapshot)``
+    is called with the seeds before the first pass and after every pass.
     """
     for spec in specs:
         spec.validate()
@@ -281,19 +282,22 @@ def fit_many(points: DataFrame, specs: list[FitSpec], *, id_col: str = "id", fea
         for index, spec in enumerate(specs):
             cost = spec.k * (spec.dim or 64)
             if batch and budget + cost > PASS_VALUE_BUDGET:
-                _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups)
+                _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups,
+                           on_snapshot)
                 batch, budget = [], 0
             batch.append((index, spec))
             budget += cost
         if batch:
-            _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups)
+            _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups,
+                           on_snapshot)
         return results
     finally:
         if owned:
             points.unpersist()
 
 
-def _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups):
+def _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups,
+                           on_snapshot):
     seeds = _seed(points, [s for _, s in batch], id_col, features_col, group_col, order_cols)
     states: list[_State] = []
     for index, spec in batch:
@@ -318,6 +322,9 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
         states.append(_State(index, spec, dim, np.arange(spec.k), init))
     if not states:
         return
+    if on_snapshot is not None:
+        for s in states:
+            on_snapshot(s.index, s.history[0])
     variance_states = [s for s in states if s.spec.stop == "variance"]
     if variance_states:
         width = max(s.dim for s in variance_states)
@@ -365,6 +372,8 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
             s.iterations += 1
             s.history.append(Snapshot(s.iterations, s.ids.copy(), s.centroids.copy(),
                                       counts[keep_mask].astype(np.int64), shifts_all[keep_mask], total, changed))
+            if on_snapshot is not None:
+                on_snapshot(s.index, s.history[-1])
             if s.spec.stop == "absolute":
                 stop = total < s.threshold
             else:
