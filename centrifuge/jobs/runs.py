@@ -161,7 +161,8 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
                     return
                 frame = spark.createDataFrame([(int(i), [float(v) for v in c]) for i, c in zip(snap.ids, snap.centroids)],
                                               "cluster_id int, centroid array<double>")
-                write_centroids_tsv(frame, snapshot_folder(out, j + snap.iteration))
+                # "ignore" leaves a snapshot folder written by an earlier run untouched.
+                write_centroids_tsv(frame, snapshot_folder(out, j + snap.iteration), mode="ignore")
 
             res = fit_many(pts, [_spec(r, init=init, init_ids=ids, max_iter=remaining)], id_col="line_id",
                            on_snapshot=write)[0]
