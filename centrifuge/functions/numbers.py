@@ -21,8 +21,13 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def trim_ws(c: Column) -> Column:
-    """Trim leading and trailing white space (space, tab, CR, LF, VT, FF)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim leading and trailing white space (space, tab, CR, LF, VT, FF).
+
+    A character-set trim, linear in the length of the text; a regular
+    expression such as ``\\s+$`` backtracks quadratically on long runs of
+    inner white space.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:
@@ -50,16 +55,19 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+LARGEST_DOUBLE = 1.7976931348623157e308
+
+
 def field_problem(trimmed: Column) -> Column:
     """Why a trimmed field is not a finite decimal number; null when it is one.
 
     ``not_finite`` for NaN/infinity spellings and for decimals that overflow to
     infinity, ``not_a_number`` for anything else that is not a decimal number
-    (the empty field included).
+    (the empty field included).  Each pattern is tested once per field.
     """
-    value = decimal_value(trimmed)
+    in_range = F.coalesce(F.abs(trimmed.try_cast("double")) <= F.lit(LARGEST_DOUBLE), F.lit(False))
     return (
         F.when(is_non_finite_word(trimmed), F.lit("not_finite"))
         .when(~is_decimal(trimmed), F.lit("not_a_number"))
-        .when(~is_finite(value), F.lit("not_finite"))
+        .when(~in_range, F.lit("not_finite"))
     )

@@ -17,7 +17,7 @@ from centrifuge.operators.assignment import assign_nearest
 from centrifuge.operators.features import preview
 from centrifuge.plans.lloyd import fit_from_centroids
 from centrifuge.session import fresh_output_dir
-from centrifuge.sources.landed import classify_unlabeled, unlabeled_points
+from centrifuge.sources.landed import unlabeled_invalid_count, unlabeled_points
 from centrifuge.sources.snapshots import latest_complete
 from centrifuge.sources.tables import table
 
@@ -36,8 +36,7 @@ def points(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_unlabeled_lines(spark: SparkSession, base: str, report: dict | None = None) -> DataFrame:
     """Valid points; the number of invalid non-blank lines is logged and stored in ``report``."""
-    parsed = classify_unlabeled(_lines(spark, base))
-    invalid = parsed.filter(F.col("reason").isNotNull()).select(ID).distinct().count()
+    invalid = unlabeled_invalid_count(_lines(spark, base))
     log.info("plain lines: %d invalid non-blank lines", invalid)
     if report is not None:
         report["invalid_lines"] = invalid

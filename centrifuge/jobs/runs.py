@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
 from centrifuge.plans.lloyd import FitSpec, fit_many
@@ -29,13 +30,13 @@ INPUT_ID = {"point_lines": "line_id", "plain_lines": "line_id", "vector_points":
 
 
 def _norm(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(trim_ws(c))
 
 
 def validate_requests(fit_runs: DataFrame) -> DataFrame:
     """Add ``valid``, ``stop_rule_norm``, ``empty_policy_norm``, ``cols`` and ``reason`` to run requests."""
     cols = F.when(F.col("feature_cols").isNull(), F.array(*[F.lit(c) for c in SPECIMEN_MEASURES])).otherwise(
-        F.transform(F.split("feature_cols", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")))
+        F.transform(F.split("feature_cols", ","), lambda x: trim_ws(x)))
     runs = fit_runs.withColumn("cols", cols)
     width = (F.when(F.col("input_table") == "specimens", F.size("cols"))
              .otherwise(F.create_map(*[v for t, w in INPUT_WIDTH.items() for v in (F.lit(t), F.lit(w))])[F.col("input_table")]))

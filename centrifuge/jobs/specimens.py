@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from centrifuge.functions.numbers import trim_ws
 from centrifuge.operators.assignment import assign_nearest
 from centrifuge.operators.features import scatter_table
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
@@ -65,7 +66,7 @@ def specimen_centroid_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _species(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(trim_ws(c))
 
 
 def cluster_species_contingency(spark: SparkSession, base: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Landed text lines: labelled comma-separated points, unlabelled space-separated
 points and headerless positional tables.
 
-Every rule is a Catalyst expression evaluated in the scan stage; the only
-shuffle is the de-duplication of lines delivered twice (same ``line_id``),
-done after parsing so that only compact parsed rows move.
+Every rule is a Catalyst expression; the only shuffle is the hash
+de-duplication of lines delivered twice (same ``line_id``), after which each
+line is parsed exactly once.
 """
 
 from __future__ import annotations
@@ -43,6 +43,35 @@ def _field(fields: Column, j: int) -> Column:
     return F.try_element_at(fields, F.lit(j + 1))
 
 
+def _staged_fields(lines: DataFrame, value_col: str, sep: str, n_fields: int, numeric: int, trim: bool) -> DataFrame:
+    """Split once, trim each numeric field once, then judge the fields.
+
+    Every step is its own projection over named columns; Catalyst keeps an
+    expensive column computed once when later steps refer to it several
+    times, so no regular expression runs twice on the same field.
+    """
+    value = F.col(value_col)
+    staged = (lines.withColumn("_parts", F.split(value, sep, -1))
+              .withColumn("blank", is_blank(value)))
+    staged = staged.withColumn("n_fields", F.when(F.col("blank"), F.lit(0)).otherwise(F.size("_parts")))
+    cells = []
+    for j in range(numeric):
+        cell = _field(F.col("_parts"), j)
+        cells.append((trim_ws(cell) if trim else cell).alias(f"_t{j}"))
+    staged = staged.select("*", *cells)
+    reason = (F.when(F.col("blank"), F.lit(None).cast("string"))
+              .when(F.col("n_fields") != n_fields, F.lit("field_count"))
+              .otherwise(F.coalesce(*[field_problem(F.col(f"_t{j}")) for j in range(numeric)])))
+    staged = staged.withColumn("reason", reason)
+    features = F.when(~F.col("blank") & F.col("reason").isNull(),
+                      F.array(*[F.col(f"_t{j}").try_cast("double") for j in range(numeric)]))
+    return staged.withColumn("features", features)
+
+
+def _drop_work(df: DataFrame, numeric: int) -> DataFrame:
+    return df.drop("_parts", *[f"_t{j}" for j in range(numeric)])
+
+
 def classify_labeled(lines: DataFrame, value_col: str = "value", n_fields: int = LABELED_FIELDS) -> DataFrame:
     """Add ``blank``, ``n_fields``, ``reason``, ``features`` and ``label`` to each line.
 
@@ -52,74 +81,68 @@ def classify_labeled(lines: DataFrame, value_col: str = "value", n_fields: int =
     ``field_count``, or the problem of the first failing numeric field
     (``not_a_number`` / ``not_finite``).  ``label`` is the last field untouched.
     """
-    value = F.col(value_col)
-    fields = F.split(value, ",", -1)
-    count = F.size(fields)
-    trimmed = [trim_ws(_field(fields, j)) for j in range(n_fields - 1)]
-    blank = is_blank(value)
-    reason = (F.when(blank, F.lit(None).cast("string"))
-              .when(count != n_fields, F.lit("field_count"))
-              .otherwise(F.coalesce(*[field_problem(t) for t in trimmed])))
-    return (lines
-            .withColumn("blank", blank)
-            .withColumn("n_fields", F.when(blank, F.lit(0)).otherwise(count))
-            .withColumn("reason", reason)
-            .withColumn("features", F.when(~F.col("blank") & F.col("reason").isNull(),
-                                           F.array(*[t.try_cast("double") for t in trimmed])))
-            .withColumn("label", F.when(F.col("features").isNotNull(), _field(fields, n_fields - 1))))
+    staged = _staged_fields(lines, value_col, ",", n_fields, n_fields - 1, trim=True)
+    staged = staged.withColumn("label", F.when(F.col("features").isNotNull(), _field(F.col("_parts"), n_fields - 1)))
+    return _drop_work(staged, n_fields - 1)
+
+
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, selected by a generator rather than a filter.
+
+    A filter on a parsed column would be pushed below the parsing projections
+    and re-evaluate the whole parse inside its condition; producing zero or
+    one row per input with ``inline`` keeps the parse computed once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per delivered line: copies of a line are identical rows.
+
+    A hash distinct over the raw columns (a partial distinct per task, then
+    one shuffle) before parsing, so each line is parsed once.
+    """
+    return lines.distinct()
 
 
 def labeled_points(lines: DataFrame, value_col: str = "value", id_col: str = "line_id",
                    n_fields: int = LABELED_FIELDS, extra: list[str] | None = None) -> DataFrame:
     """Valid labelled lines as points ``(line_id, features, label)``, one per ``line_id``."""
     extra = extra or []
-    parsed = classify_labeled(lines.select(id_col, value_col, *extra), value_col, n_fields)
-    return (parsed.filter(F.col("features").isNotNull())
-            .select(id_col, "features", "label", *extra)
-            .dropDuplicates([id_col]))
+    parsed = classify_labeled(distinct_lines(lines.select(id_col, value_col, *extra)), value_col, n_fields)
+    return keep_where(parsed, F.col("features").isNotNull(), [id_col, "features", "label", *extra])
 
 
 def labeled_rejects(lines: DataFrame, value_col: str = "value", id_col: str = "line_id",
                     n_fields: int = LABELED_FIELDS) -> DataFrame:
     """Non-blank lines that are not valid points, one per ``line_id``, with the reason."""
-    parsed = classify_labeled(lines.select(id_col, "file_name", "line_no", value_col), value_col, n_fields)
-    return (parsed.filter(F.col("reason").isNotNull())
-            .select(id_col, "file_name", "line_no", value_col, "reason")
-            .dropDuplicates([id_col]))
+    parsed = classify_labeled(distinct_lines(lines.select(id_col, "file_name", "line_no", value_col)), value_col,
+                              n_fields)
+    return keep_where(parsed, F.col("reason").isNotNull(), [id_col, "file_name", "line_no", value_col, "reason"])
 
 
 def classify_unlabeled(lines: DataFrame, value_col: str = "value", n_fields: int = UNLABELED_FIELDS) -> DataFrame:
     """Add ``blank``, ``reason`` and ``features`` for space-separated lines.
 
     Lines are split at every single space (a tab is not a separator and two
-    spaces make an empty token); a line is valid with exactly ``n_fields``
-    tokens that are all finite decimal numbers.
+    spaces in a row make an empty token); a line is valid with exactly
+    ``n_fields`` tokens that are all finite decimal numbers.
     """
-    value = F.col(value_col)
-    tokens = F.split(value, " ", -1)
-    count = F.size(tokens)
-    raw = [_field(tokens, j) for j in range(n_fields)]
-    blank = is_blank(value)
-    reason = (F.when(blank, F.lit(None).cast("string"))
-              .when(count != n_fields, F.lit("field_count"))
-              .otherwise(F.coalesce(*[field_problem(t) for t in raw])))
-    return (lines.withColumn("blank", blank)
-            .withColumn("reason", reason)
-            .withColumn("features", F.when(~F.col("blank") & F.col("reason").isNull(),
-                                           F.array(*[t.try_cast("double") for t in raw]))))
+    return _drop_work(_staged_fields(lines, value_col, " ", n_fields, n_fields, trim=False), n_fields).drop("n_fields")
 
 
 def unlabeled_points(lines: DataFrame, value_col: str = "value", id_col: str = "line_id",
                      n_fields: int = UNLABELED_FIELDS) -> DataFrame:
     """Valid space-separated lines as points ``(line_id, features)``, one per ``line_id``."""
-    parsed = classify_unlabeled(lines.select(id_col, value_col), value_col, n_fields)
-    return parsed.filter(F.col("features").isNotNull()).select(id_col, "features").dropDuplicates([id_col])
+    parsed = classify_unlabeled(distinct_lines(lines.select(id_col, value_col)), value_col, n_fields)
+    return keep_where(parsed, F.col("features").isNotNull(), [id_col, "features"])
 
 
 def unlabeled_invalid_count(lines: DataFrame, value_col: str = "value", id_col: str = "line_id") -> int:
     """Number of distinct non-blank lines that are not valid points."""
-    parsed = classify_unlabeled(lines.select(id_col, value_col), value_col)
-    return parsed.filter(F.col("reason").isNotNull()).select(id_col).distinct().count()
+    parsed = classify_unlabeled(distinct_lines(lines.select(id_col, value_col)), value_col)
+    return keep_where(parsed, F.col("reason").isNotNull(), [id_col]).count()
 
 
 # --- text files -------------------------------------------------------------------------
@@ -147,19 +170,19 @@ def read_labeled_points(spark: SparkSession, path: str, n_fields: int = LABELED_
     (see :func:`read_labeled_rejects`).  ``id`` orders the lines as written.
     """
     parsed = classify_labeled(_ordered_text(spark, path), "value", n_fields)
-    return parsed.filter(F.col("features").isNotNull()).select("id", "features", "label")
+    return keep_where(parsed, F.col("features").isNotNull(), ["id", "features", "label"])
 
 
 def read_labeled_rejects(spark: SparkSession, path: str, n_fields: int = LABELED_FIELDS) -> DataFrame:
     """Lines of labelled text that are not blank and not valid, with the reason."""
     parsed = classify_labeled(_ordered_text(spark, path), "value", n_fields)
-    return parsed.filter(F.col("reason").isNotNull()).select("id", "value", "reason")
+    return keep_where(parsed, F.col("reason").isNotNull(), ["id", "value", "reason"])
 
 
 def read_unlabeled_points(spark: SparkSession, path: str, n_fields: int = UNLABELED_FIELDS) -> DataFrame:
     """Scan space-separated unlabelled text: ``(id, features)`` for valid lines."""
     parsed = classify_unlabeled(_ordered_text(spark, path), "value", n_fields)
-    return parsed.filter(F.col("features").isNotNull()).select("id", "features")
+    return keep_where(parsed, F.col("features").isNotNull(), ["id", "features"])
 
 
 # --- headerless positional tables -------------------------------------------------------

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrifuge.functions.numbers import is_blank
+from centrifuge.functions.numbers import WHITE_SPACE, is_blank
 from centrifuge.functions.text import format_vector
 
 SNAPSHOT_KEY = ["run_id", "iteration"]
@@ -31,7 +31,7 @@ def parse_snapshot_text(lines: DataFrame, key: list[str], value_col: str = "valu
     Lines that are blank or do not start with an integer id and a tab are
     skipped.  Coordinates that are not numbers become nulls (never finite).
     """
-    stripped = F.regexp_replace(F.col(value_col), r"\s+$", "")
+    stripped = F.rtrim(F.col(value_col), F.lit(WHITE_SPACE))
     parts = F.split(stripped, "\t", -1)
     id_text = F.try_element_at(parts, F.lit(1))
     coords = F.split(F.try_element_at(parts, F.lit(2)), ",", -1)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centrifuge.operators.assignment import assign_nearest
-from centrifuge.sources.landed import LANDED_SCHEMA, classify_labeled
+from centrifuge.sources.landed import LANDED_SCHEMA, classify_labeled, keep_where
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ID = "line_id"
@@ -89,7 +89,7 @@ def start_daily_counts(spark: SparkSession, source: str, centroids, out_dir: str
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running points and summed squared distance per (UTC load day, cluster)."""
     parsed = classify_labeled(landed_stream(spark, source, max_files_per_trigger))
-    scored = assign_nearest(parsed.filter(F.col("features").isNotNull()), centroids)
+    scored = assign_nearest(keep_where(parsed, F.col("features").isNotNull(), ["features", "loaded_at"]), centroids)
     counts = (scored.groupBy(load_day(F.col("loaded_at")).alias("load_day"), "cluster_id")
               .agg(F.count("*").alias("points"), F.sum("sq_distance").alias("sum_sq_distance")))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out_dir)).option(
@@ -132,7 +132,7 @@ def _online_writer(spark: SparkSession, model_dir: str, initial: list[tuple[int,
         model = current(batch_id)
         pairs = [(i, c.tolist()) for i, c, _ in model]
         dim = len(pairs[0][1])
-        pts = classify_labeled(batch).filter(F.col("features").isNotNull())
+        pts = keep_where(classify_labeled(batch), F.col("features").isNotNull(), ["features"])
         sums = (assign_nearest(pts, pairs).groupBy("cluster_id")
                 .agg(F.count("*").alias("m"), *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(dim)])
                 .collect())
