@@ -204,6 +204,16 @@ def _task_function(load, grouped: bool, mode: str):
     return run
 
 
+def task_partials(points: DataFrame, models: list[KernelModel], features_col: str = "features",
+                  group_col: str | None = None) -> DataFrame:
+    """Per-task partial statistics: ``(model, cluster_id, stat, value)``, several rows per key."""
+    payload = [m.payload() for m in models]
+    load = _ship(points, payload)
+    grouped = group_col is not None
+    cols = [F.col(features_col), F.col(group_col) if grouped else F.lit(None).cast("string")]
+    return points.select(*cols).mapInArrow(_task_function(load, grouped, "stats"), PARTIALS_SCHEMA)
+
+
 def partial_statistics(points: DataFrame, models: list[KernelModel], features_col: str = "features",
                        group_col: str | None = None) -> DataFrame:
     """Per ``(model, cluster_id, stat)`` totals over all points, as a small DataFrame.
@@ -211,15 +221,16 @@ def partial_statistics(points: DataFrame, models: list[KernelModel], features_co
     ``stat`` is a coordinate index for sums, :data:`STAT_COUNT`,
     :data:`STAT_SQ_DISTANCE`, or :data:`STAT_CHANGED` (cluster_id -1).
     """
-    payload = [m.payload() for m in models]
-    load = _ship(points, payload)
-    grouped = group_col is not None
-    cols = [F.col(features_col), F.col(group_col) if grouped else F.lit(None).cast("string")]
-    source = points.select(*cols)
-    partials = source.mapInArrow(_task_function(load, grouped, "stats"), PARTIALS_SCHEMA)
+    partials = task_partials(points, models, features_col, group_col)
     return partials.groupBy("model", "cluster_id", "stat").agg(F.sum("value").alias("value"))
 
 
+def partial_rows_bound(points: DataFrame, models: list[KernelModel]) -> int:
+    """Upper bound on the per-task partial rows one pass produces."""
+    per_task = sum(len(m.ids) * (m.dim + 2) + 1 for m in models)
+    return points.rdd.getNumPartitions() * per_task
+
+
 def farthest_candidates(points: DataFrame, models: list[KernelModel], id_col: str, features_col: str = "features",
                         group_col: str | None = None) -> DataFrame:
     """For each model, its ``take`` points farthest from their nearest centroid.

@@ -31,6 +31,7 @@ Semantics, per fit:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,7 +46,9 @@ from centrifuge.plans.kernel import (
     STAT_SQ_DISTANCE,
     KernelModel,
     farthest_candidates,
+    partial_rows_bound,
     partial_statistics,
+    task_partials,
 )
 
 STOP_RULES = ("absolute", "variance")
@@ -57,6 +60,13 @@ DEFAULT_TOL = {"absolute": 1e-3, "variance": 1e-4}
 PASS_VALUE_BUDGET = 4_000_000
 # Upper bound on seed rows gathered to the driver at once.
 SEED_ROW_BUDGET = 2_000_000
+# Up to this many per-task partial rows a pass is summed on the driver
+# (one stage); beyond it Spark aggregates them first.
+DIRECT_PARTIAL_ROWS = 200_000
+# Smallest estimated input per task worth a one-time spread before caching.
+SPREAD_BYTES_PER_TASK = 1 << 20
+# Numbers per Arrow batch handed to the kernel (rows = this / feature width).
+ARROW_BATCH_VALUES = 800_000
 
 
 @dataclass
@@ -194,11 +204,44 @@ class _State:
 
 
 def _persisted(points: DataFrame) -> tuple[DataFrame, bool]:
+    """Persist the points for the loop, spread over at least every core.
+
+    A small input stored as one file arrives in few partitions, which would
+    leave most cores idle in every pass; it is spread once before caching.
+    Inputs with enough partitions are cached as they are (no shuffle).
+    """
     if points.storageLevel != StorageLevel.NONE:
         return points, False
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, _estimated_bytes(points) // SPREAD_BYTES_PER_TASK)
+    if points.rdd.getNumPartitions() < wanted:
+        points = points.repartition(int(wanted))
     return points.persist(StorageLevel.MEMORY_AND_DISK), True
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a frame (0 when the session cannot say)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # Spark Connect sessions expose no plan statistics
+        return 0
+
+
+@contextmanager
+def _arrow_batches(spark: SparkSession, width: int):
+    """Hand the kernel Arrow batches of about ARROW_BATCH_VALUES numbers."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(10_000, ARROW_BATCH_VALUES // max(width, 1))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _collect_stats(points, states, features_col, group_col, with_prev):
     models = []
     for s in states:
@@ -207,18 +250,25 @@ def _collect_stats(points, states, features_col, group_col, with_prev):
             prev_ids=s.prev_ids if with_prev(s) else None,
             prev_centroids=s.prev_centroids if with_prev(s) else None,
         ))
-    rows = partial_statistics(points, models, features_col, group_col).collect()
+    if partial_rows_bound(points, models) <= DIRECT_PARTIAL_ROWS:
+        # Few tasks: take the per-task partials as they are and add them up
+        # here, one stage per pass instead of two.
+        rows = task_partials(points, models, features_col, group_col).collect()
+    else:
+        rows = partial_statistics(points, models, features_col, group_col).collect()
     out = {s.index: {"count": {}, "sq": {}, "sums": {}, "changed": 0.0} for s in states}
     for r in rows:
         entry = out[r["model"]]
-        if r["stat"] == STAT_COUNT:
-            entry["count"][r["cluster_id"]] = r["value"]
-        elif r["stat"] == STAT_SQ_DISTANCE:
-            entry["sq"][r["cluster_id"]] = r["value"]
-        elif r["stat"] == STAT_CHANGED:
-            entry["changed"] += r["value"]
+        stat, cid, value = r["stat"], r["cluster_id"], r["value"]
+        if stat == STAT_COUNT:
+            entry["count"][cid] = entry["count"].get(cid, 0.0) + value
+        elif stat == STAT_SQ_DISTANCE:
+            entry["sq"][cid] = entry["sq"].get(cid, 0.0) + value
+        elif stat == STAT_CHANGED:
+            entry["changed"] += value
         else:
-            entry["sums"].setdefault(r["cluster_id"], {})[r["stat"]] = r["value"]
+            sums = entry["sums"].setdefault(cid, {})
+            sums[stat] = sums.get(stat, 0.0) + value
     return out
 
 
@@ -335,59 +385,60 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
         else:
             s.threshold = s.tol * float(np.mean(variances[s.spec.group][: s.dim]))
 
-    while True:
-        active = [s for s in states if not s.done]
-        if not active:
-            break
-        stats = _collect_stats(points, active, features_col, group_col,
-                               lambda s: s.spec.stop == "variance" and s.prev_centroids is not None)
-        relocations = []
-        updates = {}
-        for s in active:
-            st = stats[s.index]
-            k_alive = len(s.ids)
-            counts = np.array([st["count"].get(int(i), 0.0) for i in s.ids])
-            sums = np.array([[st["sums"].get(int(i), {}).get(j, 0.0) for j in range(s.dim)] for i in s.ids]).reshape(k_alive, s.dim)
-            changed = int(round(st["changed"])) if s.prev_centroids is not None else int(round(counts.sum()))
-            updates[s.index] = (counts, sums, changed)
-            empty = [int(i) for i, c in zip(s.ids, counts) if c == 0]
-            if empty and s.spec.empty == "relocate":
-                relocations.append((s, empty))
-        if relocations:
-            _relocate(points, relocations, updates, id_col, features_col, group_col)
-        for s in active:
-            counts, sums, changed = updates[s.index]
-            keep_mask = np.ones(len(s.ids), dtype=bool)
-            new = s.centroids.copy()
-            for pos in range(len(s.ids)):
-                if counts[pos] > 0:
-                    new[pos] = sums[pos] / counts[pos]
-                elif s.spec.empty == "drop":
-                    keep_mask[pos] = False
-            shifts_all = ((new - s.centroids) ** 2).sum(axis=1)
-            total = float(shifts_all[keep_mask].sum())
-            s.prev_ids, s.prev_centroids = s.ids, s.centroids
-            s.ids = s.ids[keep_mask]
-            s.centroids = new[keep_mask]
-            s.iterations += 1
-            s.history.append(Snapshot(s.iterations, s.ids.copy(), s.centroids.copy(),
-                                      counts[keep_mask].astype(np.int64), shifts_all[keep_mask], total, changed))
-            if on_snapshot is not None:
-                on_snapshot(s.index, s.history[-1])
-            if s.spec.stop == "absolute":
-                stop = total < s.threshold
-            else:
-                stop = total <= s.threshold or (s.iterations > 1 and changed == 0)
-            if stop:
-                s.done, s.converged = True, True
-            elif s.spec.max_iter is not None and s.iterations >= s.spec.max_iter:
-                s.done = True
-    final = _collect_stats(points, states, features_col, group_col, lambda s: False)
-    for s in states:
-        st = final[s.index]
-        sizes = np.array([st["count"].get(int(i), 0.0) for i in s.ids]).astype(np.int64)
-        sq = np.array([st["sq"].get(int(i), 0.0) for i in s.ids])
-        results[s.index] = FitResult(s.spec, s.dim, s.threshold, s.iterations, s.converged, s.history, sizes, sq)
+    with _arrow_batches(points.sparkSession, max(s.dim for s in states)):
+        while True:
+            active = [s for s in states if not s.done]
+            if not active:
+                break
+            stats = _collect_stats(points, active, features_col, group_col,
+                                   lambda s: s.spec.stop == "variance" and s.prev_centroids is not None)
+            relocations = []
+            updates = {}
+            for s in active:
+                st = stats[s.index]
+                k_alive = len(s.ids)
+                counts = np.array([st["count"].get(int(i), 0.0) for i in s.ids])
+                sums = np.array([[st["sums"].get(int(i), {}).get(j, 0.0) for j in range(s.dim)] for i in s.ids]).reshape(k_alive, s.dim)
+                changed = int(round(st["changed"])) if s.prev_centroids is not None else int(round(counts.sum()))
+                updates[s.index] = (counts, sums, changed)
+                empty = [int(i) for i, c in zip(s.ids, counts) if c == 0]
+                if empty and s.spec.empty == "relocate":
+                    relocations.append((s, empty))
+            if relocations:
+                _relocate(points, relocations, updates, id_col, features_col, group_col)
+            for s in active:
+                counts, sums, changed = updates[s.index]
+                keep_mask = np.ones(len(s.ids), dtype=bool)
+                new = s.centroids.copy()
+                for pos in range(len(s.ids)):
+                    if counts[pos] > 0:
+                        new[pos] = sums[pos] / counts[pos]
+                    elif s.spec.empty == "drop":
+                        keep_mask[pos] = False
+                shifts_all = ((new - s.centroids) ** 2).sum(axis=1)
+                total = float(shifts_all[keep_mask].sum())
+                s.prev_ids, s.prev_centroids = s.ids, s.centroids
+                s.ids = s.ids[keep_mask]
+                s.centroids = new[keep_mask]
+                s.iterations += 1
+                s.history.append(Snapshot(s.iterations, s.ids.copy(), s.centroids.copy(),
+                                          counts[keep_mask].astype(np.int64), shifts_all[keep_mask], total, changed))
+                if on_snapshot is not None:
+                    on_snapshot(s.index, s.history[-1])
+                if s.spec.stop == "absolute":
+                    stop = total < s.threshold
+                else:
+                    stop = total <= s.threshold or (s.iterations > 1 and changed == 0)
+                if stop:
+                    s.done, s.converged = True, True
+                elif s.spec.max_iter is not None and s.iterations >= s.spec.max_iter:
+                    s.done = True
+        final = _collect_stats(points, states, features_col, group_col, lambda s: False)
+        for s in states:
+            st = final[s.index]
+            sizes = np.array([st["count"].get(int(i), 0.0) for i in s.ids]).astype(np.int64)
+            sq = np.array([st["sq"].get(int(i), 0.0) for i in s.ids])
+            results[s.index] = FitResult(s.spec, s.dim, s.threshold, s.iterations, s.converged, s.history, sizes, sq)
 
 
 def _relocate(points, relocations, updates, id_col, features_col, group_col):
