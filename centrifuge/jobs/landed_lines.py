@@ -68,9 +68,12 @@ def first_k_seeds_point_lines(spark: SparkSession, base: str, k: int = 12) -> Da
 
 def label_counts_point_lines(spark: SparkSession, base: str) -> DataFrame:
     """Valid points per label exactly as written, with each label's share of all valid points."""
-    counts = points(spark, base).groupBy("label").agg(F.count("*").alias("points"))
-    # The label table is small (one row per distinct label); its total is a one-task window.
-    return counts.withColumn("share", F.col("points") / F.sum("points").over(Window.partitionBy()))
+    # One row per label, kept for the total and for the caller's read.
+    counts = points(spark, base).groupBy("label").agg(F.count("*").alias("points")).persist()
+    # Distinct labels grow with junk in the data, so the total is one
+    # aggregate row read back as a literal, not a window over every label.
+    total = counts.agg(F.sum("points")).first()[0] or 0
+    return counts.withColumn("share", F.col("points") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
 def repeated_points_point_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -203,7 +203,7 @@ class _State:
         self.tol = spec.tol if spec.tol is not None else DEFAULT_TOL[spec.stop]
 
 
-def _persisted(points: DataFrame) -> tuple[DataFrame, bool]:
+def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, bool]:
     """Persist the points for the loop, spread over at least every core.
 
     A small input stored as one file arrives in few partitions, which would
@@ -212,6 +212,8 @@ def _persisted(points: DataFrame) -> tuple[DataFrame, bool]:
     """
     if points.storageLevel != StorageLevel.NONE:
         return points, False
+    # Only the columns the loop reads reach the scan and the cache.
+    points = points.select(*dict.fromkeys(needed))
     cores = points.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, _estimated_bytes(points) // SPREAD_BYTES_PER_TASK)
     if points.rdd.getNumPartitions() < wanted:
@@ -325,7 +327,8 @@ def fit_many(points: DataFrame, specs: list[FitSpec], *, id_col: str = "id", fea
         if (spec.group is None) != (group_col is None):
             raise ValueError("with a group column every spec names its group, and without one none does")
     order_cols = order_cols or [id_col]
-    points, owned = _persisted(points)
+    needed = [id_col, features_col, *order_cols] + ([group_col] if group_col else [])
+    points, owned = _persisted(points, needed)
     try:
         results: list[FitResult | None] = [None] * len(specs)
         batch, budget = [], 0

@@ -68,10 +68,11 @@ def specimen_vectors(specimens: DataFrame, cols: list[str] | None = None) -> Dat
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(c).isNotNull()
-    return (specimens.filter(complete)
-            .select("specimen_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
-                    F.col("species").alias("label"), "site", "measured_at")
-            .dropDuplicates(["specimen_id"]))
+    # Copies share specimen_id and every value, so a hash distinct over the raw
+    # columns removes them before the vector is built.
+    rows = specimens.filter(complete).select("specimen_id", *cols, "species", "site", "measured_at").distinct()
+    return rows.select("specimen_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
+                       F.col("species").alias("label"), "site", "measured_at")
 
 
 def select_features(df: DataFrame, cols: list, id_col: str) -> DataFrame:
