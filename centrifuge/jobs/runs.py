@@ -16,7 +16,7 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
 from centrifuge.plans.lloyd import FitSpec, fit_many
-from centrifuge.session import output_root, resolve
+from centrifuge.session import output_root, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     parse_snapshot_text,
     snapshot_folder,
@@ -112,9 +112,12 @@ def run_configured_fits(spark: SparkSession, base: str, out_root: str | None = N
             results = fit_many(pts, [_spec(r) for r in ready], id_col=INPUT_ID[input_table]) if ready else []
         finally:
             pts.unpersist()
+        writes = []
         for r, res in zip(ready, results):
             outcome[r["run_id"]] = ("ok", None, res.n_points, res.iterations, res.converged, res.wcss)
-            write_centroids_tsv(res.centroids_frame(spark), resolve(out_root, r["out_path"]), mode="overwrite")
+            frame, target = res.centroids_frame(spark), resolve(out_root, r["out_path"])
+            writes.append(lambda frame=frame, target=target: write_centroids_tsv(frame, target, mode="overwrite"))
+        run_concurrently(writes)
     rows = [(int(rid), *vals) for rid, vals in outcome.items()]
     return spark.createDataFrame(
         rows, "run_id bigint, status string, reason string, n_points bigint, iterations int, converged boolean, wcss double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrifuge.functions.distances import squared_distance
-from centrifuge.session import fresh_output_dir, output_root, resolve
+from centrifuge.session import fresh_output_dir, output_root, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     SNAPSHOT_KEY,
     latest_complete,
@@ -50,9 +50,11 @@ def centroid_tuple_text(spark: SparkSession, base: str, out_root: str | None = N
     lines = lines.persist()
     runs = table(spark, base, "fit_runs").select("run_id", "out_path")
     targets = lines.select("run_id").distinct().join(runs, "run_id", "inner").collect()
-    for r in targets:
-        (lines.filter(F.col("run_id") == r["run_id"]).orderBy("cluster_id").coalesce(1).select("line")
-         .write.mode("overwrite").text(resolve(out_root, r["out_path"])))
+    def write(run_id, target):
+        (lines.filter(F.col("run_id") == run_id).orderBy("cluster_id").coalesce(1).select("line")
+         .write.mode("overwrite").text(target))
+
+    run_concurrently(lambda r=r: write(r["run_id"], resolve(out_root, r["out_path"])) for r in targets)
     return lines
 
 

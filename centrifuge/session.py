@@ -53,3 +53,15 @@ def resolve(base: str, path: str) -> str:
     if "://" in path or os.path.isabs(path):
         return path
     return base.rstrip("/") + "/" + path
+
+
+def run_concurrently(tasks, workers: int = 8) -> None:
+    """Run small independent Spark actions (zero-argument callables) as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
