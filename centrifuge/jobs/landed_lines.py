@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from centrifuge.operators.assignment import assign_nearest
 from centrifuge.operators.seeding import first_k_seeds
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
-from centrifuge.session import fresh_output_dir
+from centrifuge.session import BackgroundWrites, fresh_output_dir
 from centrifuge.sources.landed import (
     classify_labeled,
     infer_positional_types,
@@ -24,7 +24,7 @@ from centrifuge.sources.landed import (
     read_landed,
     typed_positional_table,
 )
-from centrifuge.sources.snapshots import snapshot_folder, write_centroids_tsv, write_centroids_tuples
+from centrifuge.sources.snapshots import snapshot_folder, write_centroids_tuples, write_local_centroids_tsv
 
 ID = "line_id"
 DIM = 4
@@ -148,12 +148,12 @@ def snapshot_fit_history(spark: SparkSession, base: str, k: int = 4, out: str |
     out = out or root + "/model"
     quarantine(rejects(spark, base), root + "/quarantine")
 
-    def write(_, snap):
-        rows = [(int(i), [float(v) for v in c]) for i, c in zip(snap.ids, snap.centroids)]
-        write_centroids_tsv(spark.createDataFrame(rows, "cluster_id int, centroid array<double>"),
-                            snapshot_folder(out, snap.iteration))
+    with BackgroundWrites() as writes:
+        def write(_, snap):
+            pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
+            writes.submit(lambda: write_local_centroids_tsv(spark, pairs, snapshot_folder(out, snap.iteration)))
 
-    result = fit_many(points(spark, base), [FitSpec(k=k, max_iter=None)], id_col=ID, on_snapshot=write)[0]
+        result = fit_many(points(spark, base), [FitSpec(k=k, max_iter=None)], id_col=ID, on_snapshot=write)[0]
     return result.history_frame(spark)
 
 

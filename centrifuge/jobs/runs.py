@@ -16,11 +16,11 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
 from centrifuge.plans.lloyd import FitSpec, fit_many
-from centrifuge.session import output_root, resolve, run_concurrently
+from centrifuge.session import BackgroundWrites, output_root, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     parse_snapshot_text,
     snapshot_folder,
-    write_centroids_tsv,
+    write_local_centroids_tsv,
 )
 from centrifuge.sources.tables import SPECIMEN_MEASURES, specimen_vectors, table
 
@@ -115,8 +115,8 @@ def run_configured_fits(spark: SparkSession, base: str, out_root: str | None = N
         writes = []
         for r, res in zip(ready, results):
             outcome[r["run_id"]] = ("ok", None, res.n_points, res.iterations, res.converged, res.wcss)
-            frame, target = res.centroids_frame(spark), resolve(out_root, r["out_path"])
-            writes.append(lambda frame=frame, target=target: write_centroids_tsv(frame, target, mode="overwrite"))
+            pairs, target = res.centroid_pairs(), resolve(out_root, r["out_path"])
+            writes.append(lambda pairs=pairs, target=target: write_local_centroids_tsv(spark, pairs, target, "overwrite"))
         run_concurrently(writes)
     rows = [(int(rid), *vals) for rid, vals in outcome.items()]
     return spark.createDataFrame(
@@ -134,18 +134,24 @@ def _written_snapshots(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Continue stopped point_lines runs from their latest complete snapshot, writing new snapshots onward."""
+    """Continue stopped point_lines runs from their latest complete snapshot, writing new snapshots onward.
+
+    Every resumable run continues in the same shared loop over the points;
+    each new iteration is written to ``<out_path>_m_<i>`` as it is produced,
+    and folders written by an earlier attempt are left as they are.
+    """
     out_root = out_root or output_root(spark)
     runs = [r for r in validate_requests(table(spark, base, "fit_runs")).collect()
             if r["valid"] and r["input_table"] == "point_lines"]
-    stored = run_snapshots(spark, base)
+    stored = run_snapshots(spark, base).filter(F.col("run_id").isin([r["run_id"] for r in runs])).collect() if runs else []
     pts = landed_lines.points(spark, base).persist()
     rows = []
     try:
+        resumable = []
         for r in runs:
             out = resolve(out_root, r["out_path"])
             k, dim = int(r["k"]), r["dim"] or INPUT_WIDTH["point_lines"]
-            snaps = _complete_snapshots(stored.filter(F.col("run_id") == r["run_id"]).collect(), k, dim)
+            snaps = _complete_snapshots([x for x in stored if x["run_id"] == r["run_id"]], k, dim)
             written = _written_snapshots(spark, out)
             if written is not None:
                 snaps.update(_complete_snapshots(written.collect(), k, dim))
@@ -157,25 +163,31 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
             if j - 1 in snaps and _already_stopped(pts, r, snaps[j - 1], snaps[j], k, dim):
                 continue
             ids = sorted(snaps[j])
-            init = [snaps[j][i] for i in ids]
             remaining = None if r["max_iter"] is None else int(r["max_iter"]) - j
-
-            def write(_, snap, j=j, out=out):
+            resumable.append((r, out, j, _spec(r, init=[snaps[j][i] for i in ids], init_ids=ids, max_iter=remaining)))
+        if not resumable:
+            return spark.createDataFrame([], RESUMED_SCHEMA)
+        with BackgroundWrites() as writes:
+            def on_snapshot(index, snap):
                 if snap.iteration == 0:
                     return
-                frame = spark.createDataFrame([(int(i), [float(v) for v in c]) for i, c in zip(snap.ids, snap.centroids)],
-                                              "cluster_id int, centroid array<double>")
-                # "ignore" leaves a snapshot folder written by an earlier run untouched.
-                write_centroids_tsv(frame, snapshot_folder(out, j + snap.iteration), mode="ignore")
-
-            res = fit_many(pts, [_spec(r, init=init, init_ids=ids, max_iter=remaining)], id_col="line_id",
-                           on_snapshot=write)[0]
+                _, out, j, _ = resumable[index]
+                pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
+                # "ignore" leaves a snapshot folder written by an earlier attempt untouched.
+                writes.submit(lambda: write_local_centroids_tsv(spark, pairs, snapshot_folder(out, j + snap.iteration),
+                                                                mode="ignore"))
+
+            results = fit_many(pts, [spec for *_, spec in resumable], id_col="line_id", on_snapshot=on_snapshot)
+        for (r, _, j, _), res in zip(resumable, results):
             for snap in res.history[1:]:
                 for i, c in zip(snap.ids, snap.centroids):
                     rows.append((int(r["run_id"]), j + snap.iteration, int(i), [float(v) for v in c], j))
     finally:
         pts.unpersist()
-    return spark.createDataFrame(rows, "run_id bigint, iteration int, cluster_id int, centroid array<double>, resumed_from int")
+    return spark.createDataFrame(rows, RESUMED_SCHEMA)
+
+
+RESUMED_SCHEMA = "run_id bigint, iteration int, cluster_id int, centroid array<double>, resumed_from int"
 
 
 def _complete_snapshots(rows, k: int, dim: int) -> dict[int, dict[int, list[float]]]:

@@ -55,7 +55,7 @@ def resolve(base: str, path: str) -> str:
     return base.rstrip("/") + "/" + path
 
 
-def run_concurrently(tasks, workers: int = 8) -> None:
+def run_concurrently(tasks, workers: int = 16) -> None:
     """Run small independent Spark actions (zero-argument callables) as concurrent jobs."""
     from concurrent.futures import ThreadPoolExecutor
 
@@ -65,3 +65,27 @@ def run_concurrently(tasks, workers: int = 8) -> None:
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
         for future in [pool.submit(task) for task in tasks]:
             future.result()
+
+
+class BackgroundWrites:
+    """Submit small Spark writes that run as concurrent jobs; all are awaited on exit."""
+
+    def __init__(self, workers: int = 16):
+        from concurrent.futures import ThreadPoolExecutor
+
+        self._pool = ThreadPoolExecutor(max_workers=workers)
+        self._futures = []
+
+    def submit(self, task) -> None:
+        self._futures.append(self._pool.submit(task))
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        try:
+            for future in self._futures:
+                future.result()
+        finally:
+            self._pool.shutdown(wait=True)
+        return False

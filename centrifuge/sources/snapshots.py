@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrifuge.functions.numbers import WHITE_SPACE, is_blank
-from centrifuge.functions.text import format_vector
+from centrifuge.functions.text import format_vector, shortest_double
 
 SNAPSHOT_KEY = ["run_id", "iteration"]
 
@@ -108,6 +108,21 @@ def write_centroids_tuples(centroids: DataFrame, path: str, mode: str = "error")
      .orderBy("cluster_id").coalesce(1).select("value").write.mode(mode).text(path))
 
 
+def tsv_text(cluster_id: int, centroid) -> str:
+    """One snapshot line, ``cluster_id<TAB>c1,...,cd``, for a centroid held by the driver."""
+    return f"{int(cluster_id)}\t" + ",".join(shortest_double(float(v)) for v in centroid)
+
+
+def write_local_centroids_tsv(spark: SparkSession, pairs, path: str, mode: str = "error") -> None:
+    """Write centroids the driver already holds (k lines) as one snapshot text file.
+
+    The lines are formatted here, so the write is a JVM-only job with no
+    Python worker behind it.
+    """
+    lines = [(tsv_text(i, c),) for i, c in sorted(pairs, key=lambda p: p[0])]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode(mode).text(path)
+
+
 def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     """Read every part file of a snapshot folder: ``(cluster_id, centroid)``."""
     lines = spark.read.text(path).withColumn("_one", F.lit(0))
