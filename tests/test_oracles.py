@@ -7,9 +7,10 @@ import pytest
 
 from centrifuge.jobs import embeddings, landed_lines, orders, plain_lines, runs, snapshot_jobs, specimens, vector_points
 from centrifuge.jobs.oracles import oracle_queries
+from centrifuge.streaming import jobs as streams
 from tests.compare import same_rows
 
-MODULES = [embeddings, landed_lines, orders, plain_lines, runs, snapshot_jobs, specimens, vector_points]
+MODULES = [embeddings, landed_lines, orders, plain_lines, runs, snapshot_jobs, specimens, vector_points, streams]
 TABLES = ["point_lines", "plain_lines", "vector_points", "specimens", "fit_runs", "centroid_files", "embeddings",
           "lineitem", "part"]
 
