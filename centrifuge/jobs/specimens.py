@@ -15,7 +15,7 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.operators.assignment import assign_nearest
 from centrifuge.operators.features import scatter_table
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
-from centrifuge.sources.tables import SPECIMEN_MEASURES, specimen_vectors, table
+from centrifuge.sources.tables import specimen_vectors, table
 
 ID = "specimen_id"
 NOTEBOOK = {"max_iter": 100, "stop": "variance", "empty": "relocate"}
@@ -137,5 +137,3 @@ def fit_per_site_specimens(spark: SparkSession, base: str, k: int = 3, max_iter:
     return spark.createDataFrame(
         rows, "site string, cluster_id int, centroid array<double>, size bigint, iterations int, converged boolean")
 
-
-MEASURES = SPECIMEN_MEASURES

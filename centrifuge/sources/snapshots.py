@@ -69,11 +69,6 @@ def latest_complete(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(best, ["run_id", "iteration"], "inner")
 
 
-def complete_iterations(snapshots: DataFrame) -> DataFrame:
-    """``(run_id, iteration)`` of every complete snapshot."""
-    return snapshots.filter("complete").select(*SNAPSHOT_KEY).distinct()
-
-
 def renumber(snapshots: DataFrame) -> DataFrame:
     """Sort each snapshot's centroids by id and number them 0..m-1 (``new_id``)."""
     from pyspark.sql import Window
