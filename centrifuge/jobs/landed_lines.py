@@ -45,8 +45,11 @@ def rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine(rejected: DataFrame, folder: str) -> str:
-    """Write rejected lines to a quarantine table (Parquet) and return its folder."""
-    rejected.write.mode("overwrite").parquet(folder)
+    """Write rejected lines to a new quarantine table (Parquet) and return its folder.
+
+    An existing folder is an error: the job never replaces data it did not write.
+    """
+    rejected.write.mode("error").parquet(folder)
     return folder
 
 
@@ -138,7 +141,7 @@ def text_fit_tuple_output(spark: SparkSession, base: str, k: int = 4, max_iter:
     result, _ = text_fit(spark, base, k, max_iter)
     frame = result.centroids_frame(spark)
     if result.converged:
-        write_centroids_tuples(frame, out_dir + "/centroids", mode="overwrite")
+        write_centroids_tuples(frame, out_dir + "/centroids", mode="error")
     return frame
 
 

@@ -37,7 +37,7 @@ def lineitem_text_round_trip_fit(spark: SparkSession, base: str, k: int = 5, max
     lines = lineitem_text_lines(table(spark, base, "lineitem"))
     # A global sort writes part files whose names follow the order; reading
     # orders lines by (file, split, position), which restores it.
-    lines.orderBy(*LINEITEM_ORDER).select("value").write.mode("overwrite").text(folder)
+    lines.orderBy(*LINEITEM_ORDER).select("value").write.mode("error").text(folder)
     pts = read_labeled_points(spark, folder)
     return fit(pts, k, max_iter=max_iter, id_col="id").centroids_frame(spark)
 

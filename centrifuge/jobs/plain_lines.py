@@ -69,7 +69,7 @@ def assign_plain_lines_to_snapshot(spark: SparkSession, base: str, out_dir: str
     the labels are also written partitioned by cluster_id."""
     cents = _snapshot_centroids(spark, base, _run(spark, base))
     labels = assign_nearest(points(spark, base), cents).select(ID, "cluster_id", "sq_distance")
-    labels.write.mode("overwrite").partitionBy("cluster_id").parquet(out_dir or fresh_output_dir(spark, "plain-labels"))
+    labels.write.mode("error").partitionBy("cluster_id").parquet(out_dir or fresh_output_dir(spark, "plain-labels"))
     return labels
 
 

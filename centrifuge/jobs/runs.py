@@ -16,7 +16,7 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
 from centrifuge.plans.lloyd import FitSpec, fit_many
-from centrifuge.session import BackgroundWrites, output_root, resolve, run_concurrently
+from centrifuge.session import BackgroundWrites, fresh_output_dir, output_root, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     parse_snapshot_text,
     snapshot_folder,
@@ -88,8 +88,11 @@ def _spec(r, init=None, init_ids=None, max_iter=None) -> FitSpec:
 
 
 def run_configured_fits(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Validate every request and fit each accepted run; final centroids go to the run's out_path."""
-    out_root = out_root or output_root(spark)
+    """Validate every request and fit each accepted run; final centroids go to the run's out_path.
+
+    ``out_path`` is resolved under ``out_root`` (default: a new folder for this run).
+    """
+    out_root = out_root or fresh_output_dir(spark, "runs")
     runs = validate_requests(table(spark, base, "fit_runs")).collect()
     outcome = {}
     accepted: dict[tuple, list] = {}
@@ -116,7 +119,7 @@ def run_configured_fits(spark: SparkSession, base: str, out_root: str | None = N
         for r, res in zip(ready, results):
             outcome[r["run_id"]] = ("ok", None, res.n_points, res.iterations, res.converged, res.wcss)
             pairs, target = res.centroid_pairs(), resolve(out_root, r["out_path"])
-            writes.append(lambda pairs=pairs, target=target: write_local_centroids_tsv(spark, pairs, target, "overwrite"))
+            writes.append(lambda pairs=pairs, target=target: write_local_centroids_tsv(spark, pairs, target, "error"))
         run_concurrently(writes)
     rows = [(int(rid), *vals) for rid, vals in outcome.items()]
     return spark.createDataFrame(

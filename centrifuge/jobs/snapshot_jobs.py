@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrifuge.functions.distances import squared_distance
-from centrifuge.session import fresh_output_dir, output_root, resolve, run_concurrently
+from centrifuge.session import fresh_output_dir, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     SNAPSHOT_KEY,
     latest_complete,
@@ -35,7 +35,7 @@ def centroid_text_round_trip(spark: SparkSession, base: str, folder: str | None
     snaps = run_snapshots(spark, base)
     lines = snaps.select(*SNAPSHOT_KEY, snapshot_line(F.col("cluster_id"), F.col("centroid")).alias("value"))
     # partitionBy writes one folder per (run_id, iteration) in a single job.
-    lines.write.mode("overwrite").partitionBy(*SNAPSHOT_KEY).text(folder)
+    lines.write.mode("error").partitionBy(*SNAPSHOT_KEY).text(folder)
     read = spark.read.text(folder)
     parsed = parse_snapshot_text(read, SNAPSHOT_KEY)
     return parsed.select(F.col("run_id").cast("bigint"), F.col("iteration").cast("int"), "cluster_id", "centroid")
@@ -43,7 +43,7 @@ def centroid_text_round_trip(spark: SparkSession, base: str, folder: str | None
 
 def centroid_tuple_text(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Each run's latest complete snapshot as ``(id,[c1,...,cd])`` lines, written under the run's out_path."""
-    out_root = out_root or output_root(spark)
+    out_root = out_root or fresh_output_dir(spark, "tuple-text")
     latest = latest_complete(run_snapshots(spark, base))
     lines = latest.select("run_id", "cluster_id", tuple_line(F.col("cluster_id"), F.col("centroid")).alias("line"))
     # k lines per run: keep them for the per-run writes below.
@@ -52,7 +52,7 @@ def centroid_tuple_text(spark: SparkSession, base: str, out_root: str | None = N
     targets = lines.select("run_id").distinct().join(runs, "run_id", "inner").collect()
     def write(run_id, target):
         (lines.filter(F.col("run_id") == run_id).orderBy("cluster_id").coalesce(1).select("line")
-         .write.mode("overwrite").text(target))
+         .write.mode("error").text(target))
 
     run_concurrently(lambda r=r: write(r["run_id"], resolve(out_root, r["out_path"])) for r in targets)
     return lines

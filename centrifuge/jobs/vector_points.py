@@ -18,7 +18,7 @@ def points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, base: str, folder: str | None) -> None:
-    vector_point_rejects(table(spark, base, "vector_points")).write.mode("overwrite").parquet(
+    vector_point_rejects(table(spark, base, "vector_points")).write.mode("error").parquet(
         folder or fresh_output_dir(spark, "vector-point-rejects"))
 
 

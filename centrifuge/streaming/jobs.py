@@ -54,7 +54,7 @@ def stream_daily_cluster_counts(spark: SparkSession, base: str) -> DataFrame:
     q = scoring.start_daily_counts(spark, landing_source(base), published_model(spark, base), root + "/counts", ckpt,
                                    max_files_per_trigger=1)
     q.awaitTermination()
-    return spark.read.parquet(root + "/counts").select("load_day", "cluster_id", "points", "sum_sq_distance")
+    return scoring.latest_version(spark, root + "/counts").select("load_day", "cluster_id", "points", "sum_sq_distance")
 
 
 def stream_rejects_by_file(spark: SparkSession, base: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_rejects_by_file(spark: SparkSession, base: str) -> DataFrame:
     root, ckpt = _folders(spark, "stream-rejects")
     q = scoring.start_rejects_by_file(spark, landing_source(base), root + "/counts", ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    return spark.read.parquet(root + "/counts").select("file_name", "lines", "blank", "rejected", "valid")
+    return scoring.latest_version(spark, root + "/counts").select("file_name", "lines", "blank", "rejected", "valid")
 
 
 def online_centroid_updates(spark: SparkSession, base: str) -> DataFrame:

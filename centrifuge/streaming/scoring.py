@@ -78,13 +78,25 @@ def start_scoring(spark: SparkSession, source: str, centroids, out_dir: str, che
     return writer.start()
 
 
-def _overwrite(folder: str):
+def _versioned(folder: str):
+    """Each micro-batch's complete table goes to its own ``batch_id`` partition.
+
+    A replayed batch rewrites only its own partition; earlier versions stay.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
 
     return write
 
 
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The table written by the last micro-batch of a versioned sink."""
+    table = spark.read.parquet(folder)
+    last = table.agg(F.max("batch_id")).first()[0]
+    return table.filter(F.col("batch_id") == last).drop("batch_id")
+
+
 def start_daily_counts(spark: SparkSession, source: str, centroids, out_dir: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running points and summed squared distance per (UTC load day, cluster)."""
@@ -92,7 +104,7 @@ def start_daily_counts(spark: SparkSession, source: str, centroids, out_dir: str
     scored = assign_nearest(keep_where(parsed, F.col("features").isNotNull(), ["features", "loaded_at"]), centroids)
     counts = (scored.groupBy(load_day(F.col("loaded_at")).alias("load_day"), "cluster_id")
               .agg(F.count("*").alias("points"), F.sum("sq_distance").alias("sum_sq_distance")))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out_dir)).option(
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_versioned(out_dir)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -108,7 +120,7 @@ def start_rejects_by_file(spark: SparkSession, source: str, out_dir: str, checkp
         F.sum(F.col("blank").cast("bigint")).alias("blank"),
         F.sum(F.col("reason").isNotNull().cast("bigint")).alias("rejected"),
         F.sum(valid.cast("bigint")).alias("valid"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out_dir)).option(
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_versioned(out_dir)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
