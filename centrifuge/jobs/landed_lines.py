@@ -154,7 +154,14 @@ def snapshot_fit_history(spark: SparkSession, base: str, k: int = 4, out: str |
     with BackgroundWrites() as writes:
         def write(_, snap):
             pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
-            writes.submit(lambda: write_local_centroids_tsv(spark, pairs, snapshot_folder(out, snap.iteration)))
+
+            def task():
+                write_local_centroids_tsv(spark, pairs, snapshot_folder(out, snap.iteration))
+
+            if snap.iteration == 0:
+                task()  # the seeds are on disk before the first pass starts
+            else:
+                writes.submit(task)
 
         result = fit_many(points(spark, base), [FitSpec(k=k, max_iter=None)], id_col=ID, on_snapshot=write)[0]
     return result.history_frame(spark)
