@@ -63,8 +63,8 @@ SEED_ROW_BUDGET = 2_000_000
 # Up to this many per-task partial rows a pass is summed on the driver
 # (one stage); beyond it Spark aggregates them first.
 DIRECT_PARTIAL_ROWS = 200_000
-# Smallest estimated input per task worth a one-time spread before caching.
-SPREAD_BYTES_PER_TASK = 1 << 20
+# Smallest estimated input worth a one-time spread over every core before caching.
+SPREAD_MIN_BYTES = 2 << 20
 # Numbers per Arrow batch handed to the kernel (rows = this / feature width).
 ARROW_BATCH_VALUES = 800_000
 
@@ -215,9 +215,8 @@ def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, bool]:
     # Only the columns the loop reads reach the scan and the cache.
     points = points.select(*dict.fromkeys(needed))
     cores = points.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, _estimated_bytes(points) // SPREAD_BYTES_PER_TASK)
-    if points.rdd.getNumPartitions() < wanted:
-        points = points.repartition(int(wanted))
+    if _estimated_bytes(points) >= SPREAD_MIN_BYTES and points.rdd.getNumPartitions() < cores:
+        points = points.repartition(cores)
     return points.persist(StorageLevel.MEMORY_AND_DISK), True
 
 

@@ -56,5 +56,5 @@ def test_models_in_batches(spark, baseline, monkeypatch):
 
 
 def test_inputs_spread_over_cores(spark, baseline, monkeypatch):
-    monkeypatch.setattr(lloyd, "SPREAD_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(lloyd, "SPREAD_MIN_BYTES", 1)
     _same(_fits(spark), baseline)
