@@ -126,8 +126,19 @@ def test_run_requests(spark, small, tmp_path):
     keys = [(r["run_id"], r["iteration"], r["cluster_id"]) for r in resumed.collect()]
     assert len(keys) == len(set(keys))
     assert all(r["iteration"] > r["resumed_from"] for r in resumed.collect())
+    def snapshot_files():
+        return {str(p.relative_to(tmp_path)): p.stat().st_mtime_ns
+                for p in (tmp_path / "resume").rglob("part-*")}
+
+    written = snapshot_files()
+    assert len(written) == len({(k, i) for k, i, _ in keys})
     again = runs.resume_fit_from_snapshot(spark, small, out_root=str(tmp_path / "resume"))
-    assert again.count() == 0 or set(again.columns) == set(resumed.columns)
+    again.count()
+    # a rerun leaves every snapshot written before exactly as it was and adds no copy of it
+    assert {k: v for k, v in snapshot_files().items() if k in written} == written
+    again_keys = {(r["run_id"], r["iteration"]) for r in again.collect()}
+    first_keys = {(k, i) for k, i, _ in keys}
+    assert len(snapshot_files()) == len(first_keys | again_keys)
 
 
 def test_specimen_laws(spark, small):
