@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from centrifuge.functions.numbers import WHITE_SPACE, is_blank
 from centrifuge.functions.text import format_vector, shortest_double
+from centrifuge.session import run_concurrently
 
 SNAPSHOT_KEY = ["run_id", "iteration"]
 
@@ -133,9 +134,7 @@ def write_snapshots(history: DataFrame, out: str, iterations: list[int] | None =
     """Write each iteration of a history table to its own ``<out>_m_<i>`` folder."""
     if iterations is None:
         iterations = sorted(r["iteration"] for r in history.select("iteration").distinct().collect())
-    written = []
-    for i in iterations:
-        folder = snapshot_folder(out, i)
-        write_centroids_tsv(history.filter(F.col("iteration") == i), folder, mode)
-        written.append(folder)
+    written = [snapshot_folder(out, i) for i in iterations]
+    run_concurrently(lambda i=i, folder=folder: write_centroids_tsv(history.filter(F.col("iteration") == i), folder, mode)
+                     for i, folder in zip(iterations, written))
     return written
