@@ -152,7 +152,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     slots = draw_slots(targets.repartition(max(1, min(len(sources), 200))), block, shard_blocks, seed)
     low = F.greatest("start", F.col("block_no") * block)
     high = F.least("end", F.col("block_no") * block + F.col("words"))
-    pieces = blocks.join(slots, ["source_no", "block_no"]).where(high > low).select(
+    pieces = blocks.join(slots.hint("merge"), ["source_no", "block_no"]).where(high > low).select(
         "doc_id", "shard", (low - F.col("start")).alias("first_word"), (high - low).alias("n_words"))
     return rows.select("doc_id", "source", "size", "source_size", "target"), pieces
 

@@ -43,6 +43,7 @@ CUES = {
     "phone": r"(?i)phone|call|tel|mobile|fax",
     "secret": r"(?i)(?:token|key|secret|passw\w*|credential\w*)\W*$",
 }
+SHORTEST = 12
 LABELERS = ("format", "gazetteer", "cue", "border")
 _MATCHES = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 _MARK, _OTHER = "\x01", "\x02"
@@ -88,7 +89,10 @@ def _format_check(kind: str, value: Column) -> Column:
 
 
 def candidate_spans(documents: DataFrame) -> DataFrame:
-    """Per document ``doc_id`` and ``spans``: all pattern matches with their votes (1 for, 0 against, -1 none)."""
+    """Per document ``doc_id`` and ``spans``: pattern matches with their votes (1 for, 0 against, -1 none).
+
+    Matches that fail their format check and are shorter than ``SHORTEST`` are plain numbers and left out.
+    """
     text = F.translate(F.coalesce("text", F.lit("")), _MARK, _OTHER)
 
     def judged(number: int, kind: str):
@@ -105,7 +109,8 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
         return votes
 
     spans = [F.transform(_matches(text, pattern), judged(i, kind)) for i, (kind, pattern) in enumerate(PATTERNS.items())]
-    return documents.select("doc_id", F.array_sort(F.concat(*spans)).alias("spans"))
+    likely = F.filter(F.concat(*spans), lambda s: (s["format"] == 1) | (s["end"] - s["start"] >= SHORTEST))
+    return documents.select("doc_id", F.array_sort(likely).alias("spans"))
 
 
 def labeler_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:

@@ -49,6 +49,7 @@ class PairEncoder:
         for token in self.ids:
             self.tokens.add_word(token, len(token))
         self.tokens.make_automaton()
+        self.shorter = {token: next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None) for token in self.ids}
         self.compatible: dict[tuple[str, str], bool] = {}
 
     def _symbols(self, token: str) -> str:
@@ -80,30 +81,29 @@ class PairEncoder:
     def encode(self, word: str) -> list[int]:
         """Token ids of one word, given as vocabulary characters without the end mark."""
         text = word[:-1] + chr(ord(word[-1]) + 0x10000) if self.suffix else word
-        begins: list[list[int]] = [[] for _ in text]
-        for end, length in self.tokens.iter(text):
-            begins[end - length + 1].append(length)
-        place, path, choices = 0, [], [begins[0][:]]
-        while place < len(text):
-            options = choices[-1]
-            while options:
-                token = text[place:place + options.pop()]
-                if not path:
-                    break
+        longest = {end - length: length for end, length in self.tokens.iter(text)}
+        compatible, shorter = self.compatible, self.shorter
+        place, size, path = 0, len(text), []
+        token = text[:longest[-1]]
+        while True:
+            while token and path:
                 pair = path[-1], token
-                fits = self.compatible.get(pair)
+                fits = compatible.get(pair)
                 if fits is None:
-                    fits = self.compatible[pair] = self._apart(*pair)
+                    fits = compatible[pair] = self._apart(*pair)
                 if fits:
                     break
-            else:
-                choices.pop()
-                place -= len(path.pop())
+                token = shorter[token]
+            if not token:
+                token = path.pop()
+                place -= len(token)
+                token = shorter[token]
                 continue
             path.append(token)
             place += len(token)
-            choices.append(begins[place][:] if place < len(text) else [])
-        return [self.ids[token] for token in path]
+            if place == size:
+                return [self.ids[token] for token in path]
+            token = text[place:place + longest[place - 1]]
 
 
 class TextCodec:
@@ -120,25 +120,37 @@ class TextCodec:
         model, added = settings["model"], settings["added_tokens"]
         self.library = Tokenizer.from_file(path)
         self.encoder = PairEncoder(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
-        self.special = {token["content"]: token["id"] for token in added}
-        self.borders = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        names = {number: token for token, number in (model["vocab"] | self.special).items()}
+        self.special = {token["content"].encode(): token["id"] for token in added}
+        self.borders = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")")
+        names = {number: token for token, number in model["vocab"].items()} | {token["id"]: token["content"] for token in added}
         pieces = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.blob = b" ".join(pieces) + b" "
         self.offsets = [0]
         for piece in pieces:
             self.offsets.append(self.offsets[-1] + len(piece) + 1)
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[str, array] = {}
+
+    def _words(self, piece: bytes) -> list[str]:
+        """The clean words of text without white space; plain letters, with or without a mark after them, need no tables."""
+        if piece.isalpha():
+            return [piece.decode().lower()]
+        if piece[:-1].isalpha() and piece[-1:] in b".,;:!?":
+            return [piece[:-1].decode().lower(), piece[-1:].decode()]
+        clean = self.library.normalizer.normalize_str(piece.decode(errors="replace"))
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
 
     def _piece(self, piece: bytes) -> bytes:
         ids = array("I")
-        for part in self.borders.split(piece.decode(errors="replace")):
+        for part in self.borders.split(piece) if self.borders.search(piece) else (piece,):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                clean = self.library.normalizer.normalize_str(part)
-                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(clean):
-                    ids.extend(self.encoder.encode(word))
+                for word in self._words(part):
+                    known = self.words.get(word)
+                    if known is None:
+                        known = self.words[word] = array("I", self.encoder.encode(word))
+                    ids.extend(known)
         return ids.tobytes()
 
     def encode(self, text: bytes) -> bytes:
@@ -146,6 +158,7 @@ class TextCodec:
         pieces = text.split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+            self.words.clear()
         for piece in set(pieces).difference(self.known):
             self.known[piece] = self._piece(piece)
         return b"".join(map(self.known.__getitem__, pieces))
