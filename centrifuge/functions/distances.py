@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 # Up to this many coordinates a distance to a literal centroid is written out
 # term by term (kept inside whole-stage code generation); beyond it the
-# higher-order-function form keeps the generated code small.
+# higher-order-function form keeps the generated code small.  Both compare the
+# leading coordinates of a wider vector.
 UNROLL_LIMIT = 32
 
 
@@ -48,7 +49,7 @@ def squared_distance_to(a, centroid: Sequence[float]) -> Column:
             diff = a[j] - F.lit(float(c))
             acc = acc + diff * diff
         return acc
-    return squared_distance(a, F.array(*[F.lit(float(c)) for c in centroid]))
+    return squared_distance(F.slice(a, 1, len(centroid)), F.array(*[F.lit(float(c)) for c in centroid]))
 
 
 def squared_distances(df: DataFrame, a: str, b: str, out: str = "sq_distance") -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal number: optional sign, digits with optional fraction or a bare fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of NaN and infinity, any case, optional sign.
-NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # White space trimmed from fields and lines: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 

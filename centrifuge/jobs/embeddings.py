@@ -215,3 +215,10 @@ def centroid_separation_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return (cents.select("a", F.explode(others).alias("o"))
             .filter(F.col("a") < F.col("o.b"))
             .select("a", "o.b", "o.sq_distance", F.sqrt("o.sq_distance").alias("l2_distance")))
+
+
+def fit_predict_leading_features_embeddings(spark: SparkSession, base: str, k: int = 4, dim: int = 40) -> DataFrame:
+    """Fit on the first ``dim`` features without a cap, then label every point over the same features."""
+    pts = points(spark, base)
+    result = fit(pts, k, dim=dim, max_iter=None, id_col=ID)
+    return assign_nearest(pts, result.centroid_pairs()).select(ID, "cluster_id", "sq_distance")

@@ -108,8 +108,12 @@ def _positional(spark, base):
     return positional_fields(lines).drop(ID)
 
 
-def read_headerless_csv_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Type inferred for each positional column (double or string) and its non-null count."""
+def read_headerless_csv_columns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Type inferred for each positional column (double or string) and its non-null count.
+
+    The table itself, with these columns and types, is written to the new folder ``out``.
+    """
+    headerless_table(spark, base).write.parquet(out or fresh_output_dir(spark, "headerless-table"))
     return infer_positional_types(_positional(spark, base))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrifuge.functions.text import format_double
+from centrifuge.operators.assignment import assign_nearest
 from centrifuge.plans.lloyd import fit
 from centrifuge.session import fresh_output_dir
 from centrifuge.sources.landed import read_labeled_points
@@ -38,7 +39,7 @@ def lineitem_text_round_trip_fit(spark: SparkSession, base: str, k: int = 5, max
     # A global sort writes part files whose names follow the order; reading
     # orders lines by (file, split, position), which restores it.
     lines.orderBy(*LINEITEM_ORDER).select("value").write.mode("error").text(folder)
-    pts = read_labeled_points(spark, folder)
+    pts = read_labeled_points(spark, folder, n_fields=len(LINEITEM_MEASURES) + 1)
     return fit(pts, k, max_iter=max_iter, id_col="id").centroids_frame(spark)
 
 
@@ -46,3 +47,44 @@ def fit_part_size_price(spark: SparkSession, base: str, k: int = 5, max_iter: in
     """Parts clustered on (size, retail price), unscaled, ordered by part key."""
     pts = part_points(table(spark, base, "part"))
     return fit(pts, k, max_iter=max_iter, id_col="p_partkey").centroids_frame(spark)
+
+
+SEGMENT_FEATURES = ("orders", "spend", "recency_days", "return_share")
+
+
+def customer_features(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer with orders: their number, spend, days since the last one, and the share of returned lines.
+
+    An order counts when its customer is known and its price (finite) and date are given.
+    Order lines are counted per order first, so only one row per order meets its customer.
+    """
+    counted = (orders.where("o_totalprice is not null and o_orderdate is not null and abs(o_totalprice) < double('Infinity')")
+               .join(customers.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi"))
+    per_order = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        F.count("*").alias("lines"), F.count(F.when(F.col("l_returnflag") == "R", 1)).alias("returned"))
+    own = counted.join(per_order, "o_orderkey", "left").groupBy(F.col("o_custkey").cast("bigint").alias("c_custkey")).agg(
+        F.count("*").alias("orders"), F.sum(F.col("o_totalprice").cast("double")).alias("spend"),
+        F.max(F.to_date("o_orderdate")).alias("last"), F.sum("lines").alias("lines"), F.sum("returned").alias("returned"))
+    latest = counted.agg(F.max(F.to_date("o_orderdate")).alias("latest"))
+    return own.join(F.broadcast(latest)).select(
+        "c_custkey", "orders", "spend", F.date_diff("latest", "last").alias("recency_days"),
+        F.coalesce(F.try_divide("returned", "lines"), F.lit(0.0)).alias("return_share"))
+
+
+def segment_customers(spark: SparkSession, base: str, k: int = 5, max_iter: int = 30, out: str | None = None) -> DataFrame:
+    """Customers in ``k`` segments by standardised features; a profile of each segment is written to the new folder ``out``."""
+    rows = customer_features(*(table(spark, base, name) for name in ("customer", "orders", "lineitem"))).persist()
+    try:
+        stats = rows.agg(*(f(name).alias(f"{label}_{name}") for name in SEGMENT_FEATURES
+                           for label, f in (("mean", F.avg), ("deviation", F.stddev_pop)))).first()
+        scaled = [(F.col(name) - stats[f"mean_{name}"]) / stats[f"deviation_{name}"] if stats[f"deviation_{name}"] else F.lit(0.0)
+                  for name in SEGMENT_FEATURES]
+        points = rows.withColumn("features", F.array(*(x.cast("double") for x in scaled)))
+        result = fit(points, k, max_iter=max_iter, id_col="c_custkey")
+        labelled = assign_nearest(points, result.centroid_pairs()).select(
+            "c_custkey", F.col("cluster_id").alias("segment"), *SEGMENT_FEATURES)
+        (labelled.groupBy("segment").agg(F.count("*").alias("customers"), *(F.avg(name).alias(f"mean_{name}") for name in SEGMENT_FEATURES))
+         .write.parquet(out or fresh_output_dir(spark, "customer-segments")))
+        return labelled
+    finally:
+        rows.unpersist()

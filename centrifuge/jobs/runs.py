@@ -16,7 +16,7 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
 from centrifuge.plans.lloyd import FitSpec, fit_many
-from centrifuge.session import BackgroundWrites, fresh_output_dir, output_root, resolve, run_concurrently
+from centrifuge.session import BackgroundWrites, fresh_output_dir, path_exists, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
     parse_snapshot_text,
     snapshot_folder,
@@ -140,10 +140,11 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
     """Continue stopped point_lines runs from their latest complete snapshot, writing new snapshots onward.
 
     Every resumable run continues in the same shared loop over the points;
-    each new iteration is written to ``<out_path>_m_<i>`` as it is produced,
-    and folders written by an earlier attempt are left as they are.
+    each new iteration is written to ``<out_path>_m_<i>`` under ``out_root`` as it
+    is produced.  Snapshots found there count as the runs' own, so pass the folder
+    of an earlier call to go on where it stopped; the default is a new folder.
     """
-    out_root = out_root or output_root(spark)
+    out_root = out_root or fresh_output_dir(spark, "resumed-runs")
     runs = [r for r in validate_requests(table(spark, base, "fit_runs")).collect()
             if r["valid"] and r["input_table"] == "point_lines"]
     stored = run_snapshots(spark, base).filter(F.col("run_id").isin([r["run_id"] for r in runs])).collect() if runs else []
@@ -176,9 +177,10 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
                     return
                 _, out, j, _ = resumable[index]
                 pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
-                # "ignore" leaves a snapshot folder written by an earlier attempt untouched.
-                writes.submit(lambda: write_local_centroids_tsv(spark, pairs, snapshot_folder(out, j + snap.iteration),
-                                                                mode="ignore"))
+                folder = snapshot_folder(out, j + snap.iteration)
+                # A complete snapshot stays untouched; one that an earlier attempt left half-written is completed.
+                if not path_exists(spark, f"{folder}/_SUCCESS"):
+                    writes.submit(lambda: write_local_centroids_tsv(spark, pairs, folder, mode="append"))
 
             results = fit_many(pts, [spec for *_, spec in resumable], id_col="line_id", on_snapshot=on_snapshot)
         for (r, _, j, _), res in zip(resumable, results):

@@ -138,9 +138,3 @@ def publish_snapshot_centroids(spark: SparkSession, base: str, model_table: str
      .parquet(model_table))
     back = spark.read.parquet(model_table)
     return back.select(F.col("run_id").cast("bigint"), "cluster_id", "iteration", "centroid", "submitted_at")
-
-
-def latest_centroids_of_run(spark: SparkSession, base: str, run_id: int) -> list[tuple[int, list[float]]]:
-    """The centroids of a run's highest complete snapshot, sorted by id."""
-    rows = latest_complete(run_snapshots(spark, base).filter(F.col("run_id") == run_id)).collect()
-    return sorted((int(r["cluster_id"]), list(r["centroid"])) for r in rows)

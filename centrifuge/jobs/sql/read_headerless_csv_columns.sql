@@ -11,7 +11,7 @@ WITH lines AS (
 SELECT '_c' || position AS name, CAST(position AS INTEGER) AS position,
        CASE WHEN coalesce(bool_and(CASE WHEN cell IS NOT NULL THEN
               regexp_matches(regexp_replace(cell, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
-              OR regexp_matches(regexp_replace(cell, '^\s+|\s+$', '', 'g'), '^[+-]?(nan|inf|infinity)$', 'i') END), true)
+              OR regexp_matches(regexp_replace(cell, '^\s+|\s+$', '', 'g'), '^[+-]?(NaN|Infinity)$') END), true)
             THEN 'double' ELSE 'string' END AS type,
        count(cell) AS non_null
 FROM cells GROUP BY position

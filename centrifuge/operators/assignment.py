@@ -1,34 +1,31 @@
 """Nearest-centroid assignment against a small, collected set of centroids.
 
-The centroids (k x d numbers, bounded by the model, not by the data) are
-written into the expression as literals, so assignment is a narrow map over
-the points: no join, no shuffle, and the points never move.
+The centroids (k x d numbers, bounded by the model, not by the data) travel with
+the tasks, so assignment is a narrow map over the points: no join, no shuffle,
+and the points never move.  Labels come from the function that the fitting loop
+uses, so they agree with a fit's sizes for every width and number of clusters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrifuge.functions.distances import squared_distance_to
-
-# Largest centroid set written into one expression (k * d numbers).
-LITERAL_VALUE_LIMIT = 1_000_000
+from centrifuge.plans.kernel import nearest, point_matrix
 
 
 def centroid_list(centroids) -> list[tuple[int, list[float]]]:
     """Normalise centroids to ``[(cluster_id, vector), ...]`` sorted by id.
 
     Accepts pairs, a k x d array (ids 0..k-1) or a small DataFrame with
-    ``cluster_id`` and ``centroid`` columns (collected after a size check).
+    ``cluster_id`` and ``centroid`` columns.
     """
     if isinstance(centroids, DataFrame):
-        n = centroids.count()
-        first = centroids.select(F.size("centroid").alias("d")).first()
-        if first is not None and n * first["d"] > LITERAL_VALUE_LIMIT:
-            raise ValueError("centroid set too large to assign against as literals")
         pairs = [(int(r["cluster_id"]), list(r["centroid"])) for r in centroids.select("cluster_id", "centroid").collect()]
     elif hasattr(centroids, "shape"):
         pairs = [(i, [float(v) for v in row]) for i, row in enumerate(centroids)]
@@ -36,8 +33,6 @@ def centroid_list(centroids) -> list[tuple[int, list[float]]]:
         pairs = [(int(i), [float(v) for v in c]) for i, c in centroids]
     if not pairs:
         raise ValueError("no centroids to assign to")
-    if sum(len(c) for _, c in pairs) > LITERAL_VALUE_LIMIT:
-        raise ValueError("centroid set too large to assign against as literals")
     return sorted(pairs, key=lambda p: p[0])
 
 
@@ -49,14 +44,30 @@ def _candidates(features: Column, pairs: Sequence[tuple[int, list[float]]]) -> C
 
 
 def nearest_struct(features: Column, centroids) -> Column:
-    """Struct ``(sq_distance, cluster_id)`` of the nearest centroid; lowest id wins ties."""
-    return F.array_min(_candidates(features, centroid_list(centroids)))
+    """Struct ``(sq_distance, cluster_id)`` of the nearest centroid; lowest id wins ties.
+
+    Points may be wider than the centroids, whose leading features are then compared.
+    Null, ragged, too narrow and non-finite points raise.
+    """
+    pairs = centroid_list(centroids)
+    ids = np.array([i for i, _ in pairs], dtype=np.int32)
+    rows = np.array([c for _, c in pairs], dtype=np.float64)
+
+    def label(vectors: pa.Array) -> pa.Array:
+        x = point_matrix(vectors) if len(vectors) else np.zeros(rows.shape)[:0]
+        if x.shape[1] < rows.shape[1]:
+            raise ValueError("points have fewer features than the centroids")
+        position, distance = nearest(x, rows)
+        return pa.StructArray.from_arrays([pa.array(distance), pa.array(ids[position])], ["sq_distance", "cluster_id"])
+
+    label.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
+    return F.arrow_udf(label, "sq_distance double, cluster_id int")(features)
 
 
 def assign_nearest(points: DataFrame, centroids, features_col: str = "features",
                    cluster_col: str = "cluster_id", distance_col: str = "sq_distance") -> DataFrame:
     """Add the nearest centroid's id and the squared distance to it."""
-    best = nearest_struct(F.col(features_col), centroids)
+    best = nearest_struct(F.col(features_col).cast("array<double>"), centroids)
     return (points.withColumn("_nearest", best)
             .withColumn(cluster_col, F.col("_nearest.cluster_id"))
             .withColumn(distance_col, F.col("_nearest.sq_distance"))

@@ -25,13 +25,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STAT_COUNT = -1
 STAT_SQ_DISTANCE = -2
 STAT_CHANGED = -3
 
 PARTIALS_SCHEMA = "model int, cluster_id int, stat int, value double"
-CANDIDATES_SCHEMA = "model int, point_id bigint, sq_distance double, cluster_id int, features array<double>"
+CANDIDATES_SCHEMA = "model int, point_id {id_type}, sq_distance double, cluster_id int, features array<double>"
 
 # Centroid payloads above this many bytes travel as a broadcast variable
 # instead of inside every task's closure.
@@ -78,22 +79,35 @@ def _ship(points: DataFrame, payload):
     return lambda: payload
 
 
-def _task_function(load, grouped: bool, mode: str):
-    def nearest(x, centroids):
-        n = x.shape[0]
-        best = np.full(n, np.inf)
-        label = np.zeros(n, dtype=np.int64)
-        for c in range(centroids.shape[0]):
-            acc = np.zeros(n)
-            row = centroids[c]
-            for j in range(row.shape[0]):
-                diff = x[:, j] - row[j]
-                acc += diff * diff
-            better = acc < best
-            best[better] = acc[better]
-            label[better] = c
-        return label, best
+def point_matrix(vectors) -> np.ndarray:
+    """An Arrow column of feature vectors as a matrix; null, ragged and non-finite points raise."""
+    import pyarrow.compute as pc
+
+    widths = pc.list_value_length(vectors)
+    if vectors.null_count or len(pc.unique(widths)) > 1:
+        raise ValueError("feature vectors must be non-null and of equal length")
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    if not np.isfinite(flat).all():
+        raise ValueError("feature vectors must hold finite numbers only")
+    return flat.reshape(len(vectors), -1)
+
+
+def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of each row's nearest centroid (the first on ties) and the squared distance to it."""
+    best = np.full(len(x), np.inf)
+    label = np.zeros(len(x), dtype=np.int64)
+    for c, row in enumerate(centroids):
+        acc = np.zeros(len(x))
+        for j, value in enumerate(row):
+            diff = x[:, j] - value
+            acc += diff * diff
+        better = acc < best
+        best[better] = acc[better]
+        label[better] = c
+    return label, best
 
+
+def _task_function(load, grouped: bool, mode: str):
     def run(batches):
         import numpy as np
         import pyarrow as pa
@@ -109,18 +123,15 @@ def _task_function(load, grouped: bool, mode: str):
             n = batch.num_rows
             if n == 0:
                 continue
-            flat = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-            if flat.size % n:
-                raise ValueError("feature vectors of unequal length reached the clustering kernel")
-            x_all = flat.reshape(n, flat.size // n)
+            x_all = point_matrix(batch.column(0))
             point_ids = batch.column(2).to_numpy(zero_copy_only=False) if mode == "candidates" else None
             if grouped:
                 encoded = batch.column(1).dictionary_encode()
                 codes = pc.fill_null(encoded.indices, -1).to_numpy(zero_copy_only=False)
-                parts = []
-                for code, key in enumerate(encoded.dictionary.to_pylist()):
-                    if key in by_group:
-                        parts.append((by_group[key], np.nonzero(codes == code)[0]))
+                order = np.argsort(codes, kind="stable")
+                keys = encoded.dictionary.to_pylist()
+                bounds = np.searchsorted(codes[order], np.arange(len(keys) + 1))
+                parts = [(by_group[key], order[bounds[code]:bounds[code + 1]]) for code, key in enumerate(keys) if key in by_group]
             else:
                 parts = [(by_group.get(None, []), None)]
             for group_models, rows in parts:
@@ -130,10 +141,10 @@ def _task_function(load, grouped: bool, mode: str):
                     label, best = nearest(x, centroids)
                     if mode == "candidates":
                         pid = point_ids if rows is None else point_ids[rows]
-                        order = np.lexsort((pid, -best))[:take]
+                        order = np.lexsort((np.unique(pid, return_inverse=True)[1], -best))[:take]
                         found = candidates.setdefault(model, [])
                         for i in order:
-                            found.append((int(pid[i]), float(best[i]), int(ids[label[i]]), x[i].tolist()))
+                            found.append((pid[i], float(best[i]), int(ids[label[i]]), x[i].tolist()))
                         continue
                     k = centroids.shape[0]
                     acc = partial.get(model)
@@ -160,7 +171,7 @@ def _task_function(load, grouped: bool, mode: str):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(cols[0], pa.int32()),
-                    pa.array(cols[1], pa.int64()),
+                    pa.array(cols[1]),
                     pa.array(cols[2], pa.float64()),
                     pa.array(cols[3], pa.int32()),
                     pa.array(cols[4], pa.list_(pa.float64())),
@@ -231,6 +242,15 @@ def partial_rows_bound(points: DataFrame, models: list[KernelModel]) -> int:
     return points.rdd.getNumPartitions() * per_task
 
 
+def _orderable_id(points: DataFrame, id_col: str):
+    """Integral ids as bigint; ids of lines in text files, which are structs, as text that sorts like them."""
+    kind = points.schema[id_col].dataType
+    if not isinstance(kind, T.StructType):
+        return F.col(id_col) if isinstance(kind, T.StringType) else F.col(id_col).cast("bigint")
+    parts = [F.col(id_col)[f.name].cast("string") for f in kind]
+    return F.concat_ws(":", *(p if isinstance(f.dataType, T.StringType) else F.lpad(p, 20, "0") for p, f in zip(parts, kind)))
+
+
 def farthest_candidates(points: DataFrame, models: list[KernelModel], id_col: str, features_col: str = "features",
                         group_col: str | None = None) -> DataFrame:
     """For each model, its ``take`` points farthest from their nearest centroid.
@@ -244,9 +264,11 @@ def farthest_candidates(points: DataFrame, models: list[KernelModel], id_col: st
     load = _ship(points, payload)
     grouped = group_col is not None
     cols = [F.col(features_col), F.col(group_col) if grouped else F.lit(None).cast("string"),
-            F.col(id_col).cast("bigint")]
+            _orderable_id(points, id_col).alias("point_id")]
     source = points.select(*cols)
-    found = source.mapInArrow(_task_function(load, grouped, "candidates"), CANDIDATES_SCHEMA)
+    schema = CANDIDATES_SCHEMA.format(id_type=source.schema["point_id"].dataType.simpleString())
+    found = source.mapInArrow(_task_function(load, grouped, "candidates"), schema)
     takes = F.create_map(*[x for m in models for x in (F.lit(int(m.model)), F.lit(int(m.take)))])
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("sq_distance"), F.asc("point_id")))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= takes[F.col("model")])
+    most = max(m.take for m in models)  # a literal limit is applied per task, before the shuffle
+    return found.withColumn("rank", rank).filter(F.col("rank") <= most).filter(F.col("rank") <= takes[F.col("model")])

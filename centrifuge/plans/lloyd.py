@@ -58,13 +58,9 @@ DEFAULT_TOL = {"absolute": 1e-3, "variance": 1e-4}
 # Upper bound on centroid coordinates held by one shared pass; more models
 # than fit are processed in successive batches of models.
 PASS_VALUE_BUDGET = 4_000_000
-# Upper bound on seed rows gathered to the driver at once.
-SEED_ROW_BUDGET = 2_000_000
 # Up to this many per-task partial rows a pass is summed on the driver
 # (one stage); beyond it Spark aggregates them first.
 DIRECT_PARTIAL_ROWS = 200_000
-# Smallest estimated input worth a one-time spread over every core before caching.
-SPREAD_MIN_BYTES = 2 << 20
 # Numbers per Arrow batch handed to the kernel (rows = this / feature width).
 ARROW_BATCH_VALUES = 800_000
 
@@ -203,29 +199,24 @@ class _State:
         self.tol = spec.tol if spec.tol is not None else DEFAULT_TOL[spec.stop]
 
 
-def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, bool]:
-    """Persist the points for the loop, spread over at least every core.
+def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """Cache the points for the loop, spread over at least every core; also returns what to release.
 
-    A small input stored as one file arrives in few partitions, which would
-    leave most cores idle in every pass; it is spread once before caching.
-    Inputs with enough partitions are cached as they are (no shuffle).
+    The input is computed once, into the caller's cache or a new one, and only a
+    cached frame is asked for its partitions.  If they are fewer than the cores,
+    as with a table of one small file, a copy spread from the cache is used.
     """
-    if points.storageLevel != StorageLevel.NONE:
-        return points, False
-    # Only the columns the loop reads reach the scan and the cache.
-    points = points.select(*dict.fromkeys(needed))
+    owned = []
+    columns = list(dict.fromkeys(needed))
+    if points.storageLevel == StorageLevel.NONE:
+        # Only the columns the loop reads reach the scan and the cache.
+        points = points.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+        owned.append(points)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(points) >= SPREAD_MIN_BYTES and points.rdd.getNumPartitions() < cores:
-        points = points.repartition(cores)
-    return points.persist(StorageLevel.MEMORY_AND_DISK), True
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame (0 when the session cannot say)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # Spark Connect sessions expose no plan statistics
-        return 0
+    if points.rdd.getNumPartitions() < cores:
+        points = points.select(*columns).repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        owned.append(points)
+    return points, owned
 
 
 @contextmanager
@@ -288,12 +279,12 @@ def _seed(points: DataFrame, states_specs, id_col, features_col, group_col, orde
         seeds[None] = [list(r[features_col]) for r in rows]
         return seeds
     max_k = max(need.values())
-    if len(need) * max_k > SEED_ROW_BUDGET:
-        raise ValueError("too many groups to seed at once; fit them in batches")
     # row_number with a rank filter plans a partial per-task group limit before
     # the shuffle, so a hot group sends at most max_k rows per task.
     rank = F.row_number().over(Window.partitionBy(group_col).orderBy(*order))
-    wanted = points.filter(F.col(group_col).isin(list(need))) if len(need) < 10_000 else points
+    # The groups are those of one batch of models, whose number the pass budget bounds.
+    groups = points.sparkSession.createDataFrame([(g,) for g in need], T.StructType([points.schema[group_col]]))
+    wanted = points.join(F.broadcast(groups), group_col, "left_semi")
     rows = (wanted.select(group_col, features_col, *order_cols).withColumn("_rank", rank)
             .filter(F.col("_rank") <= max_k).select(group_col, features_col, "_rank").collect())
     for r in sorted(rows, key=lambda r: r["_rank"]):
@@ -344,8 +335,8 @@ def fit_many(points: DataFrame, specs: list[FitSpec], *, id_col: str = "id", fea
                            on_snapshot)
         return results
     finally:
-        if owned:
-            points.unpersist()
+        for frame in owned:
+            frame.unpersist()
 
 
 def _fit_batch(points, batch, results, id_col, features_col, group_col, order_cols, skip_small_groups,

@@ -55,6 +55,12 @@ def resolve(base: str, path: str) -> str:
     return base.rstrip("/") + "/" + path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system the path names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def run_concurrently(tasks, workers: int = 16) -> None:
     """Run small independent Spark actions (zero-argument callables) as concurrent jobs."""
     from concurrent.futures import ThreadPoolExecutor

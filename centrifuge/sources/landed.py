@@ -163,19 +163,31 @@ def _ordered_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_labeled_points(spark: SparkSession, path: str, n_fields: int = LABELED_FIELDS) -> DataFrame:
+def usual_field_count(lines: DataFrame, value_col: str = "value", separator: str = ",") -> int:
+    """The number of fields that most non-blank lines have (the larger one on a tie; 0 without lines)."""
+    counts = (lines.filter(~is_blank(F.col(value_col))).groupBy(F.size(F.split(F.col(value_col), separator, -1)).alias("n"))
+              .count().orderBy(F.desc("count"), F.desc("n")))
+    first = counts.first()
+    return first["n"] if first else 0
+
+
+def read_labeled_points(spark: SparkSession, path: str, n_fields: int | None = None) -> DataFrame:
     """Scan comma-separated labelled text: ``(id, features, label)`` for valid lines.
 
+    Without ``n_fields``, lines have the number of fields that most of them have.
+
     Blank lines are skipped; lines that are not valid points are left out
     (see :func:`read_labeled_rejects`).  ``id`` orders the lines as written.
     """
-    parsed = classify_labeled(_ordered_text(spark, path), "value", n_fields)
+    lines = _ordered_text(spark, path)
+    parsed = classify_labeled(lines, "value", n_fields or max(2, usual_field_count(lines)))
     return keep_where(parsed, F.col("features").isNotNull(), ["id", "features", "label"])
 
 
-def read_labeled_rejects(spark: SparkSession, path: str, n_fields: int = LABELED_FIELDS) -> DataFrame:
+def read_labeled_rejects(spark: SparkSession, path: str, n_fields: int | None = None) -> DataFrame:
     """Lines of labelled text that are not blank and not valid, with the reason."""
-    parsed = classify_labeled(_ordered_text(spark, path), "value", n_fields)
+    lines = _ordered_text(spark, path)
+    parsed = classify_labeled(lines, "value", n_fields or max(2, usual_field_count(lines)))
     return keep_where(parsed, F.col("reason").isNotNull(), ["id", "value", "reason"])
 
 
@@ -187,7 +199,8 @@ def read_unlabeled_points(spark: SparkSession, path: str, n_fields: int = UNLABE
 
 # --- headerless positional tables -------------------------------------------------------
 
-NUMERIC_TEXT_PATTERN = NON_FINITE_PATTERN
+# Besides decimals, only these spellings make a column numeric.
+NUMERIC_TEXT_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 
 
 def positional_fields(lines: DataFrame, n_columns: int = LABELED_FIELDS, value_col: str = "value") -> DataFrame:

@@ -24,10 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centrifuge.operators.assignment import assign_nearest
+from centrifuge.session import path_exists
 from centrifuge.sources.landed import LANDED_SCHEMA, classify_labeled, keep_where
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ID = "line_id"
+# What the sinks hold, so that one without rows can be read too.
+SCORED_SCHEMA = "line_id bigint, cluster_id int, sq_distance double, loaded_at timestamp, batch_id bigint"
+DAILY_SCHEMA = "load_day date, cluster_id int, points bigint, sum_sq_distance double, batch_id bigint"
+FILES_SCHEMA = "file_name string, lines bigint, blank bigint, rejected bigint, valid bigint, batch_id bigint"
+# Points that a published model counts for in each of its clusters when online updates start from it.
+PUBLISHED_WEIGHT = 1000
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -90,9 +97,9 @@ def _versioned(folder: str):
     return write
 
 
-def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+def latest_version(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The table written by the last micro-batch of a versioned sink."""
-    table = spark.read.parquet(folder)
+    table = spark.read.schema(schema).parquet(folder)
     last = table.agg(F.max("batch_id")).first()[0]
     return table.filter(F.col("batch_id") == last).drop("batch_id")
 
@@ -130,13 +137,12 @@ def _online_writer(spark: SparkSession, model_dir: str, initial: list[tuple[int,
     schema = "cluster_id int, centroid array<double>, points_seen bigint, batch_id bigint"
 
     def current(batch_id: int):
-        try:
-            stored = spark.read.parquet(model_dir).filter(F.col("batch_id") < batch_id)
+        last = None
+        if path_exists(spark, model_dir):
+            stored = spark.read.schema(schema).parquet(model_dir).filter(F.col("batch_id") < batch_id)
             last = stored.agg(F.max("batch_id")).first()[0]
-        except Exception:  # no model version written yet
-            last = None
         if last is None:
-            return [(i, np.array(c, dtype=np.float64), 0) for i, c in initial]
+            return [(i, np.array(c, dtype=np.float64), PUBLISHED_WEIGHT) for i, c in initial]
         rows = stored.filter(F.col("batch_id") == last).orderBy("cluster_id").collect()
         return [(r["cluster_id"], np.array(r["centroid"], dtype=np.float64), r["points_seen"]) for r in rows]
 
@@ -169,6 +175,8 @@ def start_online_updates(spark: SparkSession, source: str, initial: list[tuple[i
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Move centroids with each micro-batch: every centroid becomes the running mean of all points it has won.
 
+    The initial centroids count as the mean of ``PUBLISHED_WEIGHT`` points each.
+
     The model after batch b is stored as partition ``batch_id=b`` of
     ``model_dir``; a restarted query continues from the last stored version.
     """

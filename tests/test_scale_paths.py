@@ -2,7 +2,7 @@
 
 Thresholds are lowered so that test-sized inputs take them: partials summed
 by Spark instead of on the driver, centroids shipped as a broadcast variable,
-models fitted in several batches, and inputs spread over the cores.
+models fitted in several batches.
 """
 
 import numpy as np
@@ -55,6 +55,9 @@ def test_models_in_batches(spark, baseline, monkeypatch):
     _same(_fits(spark), baseline)
 
 
-def test_inputs_spread_over_cores(spark, baseline, monkeypatch):
-    monkeypatch.setattr(lloyd, "SPREAD_MIN_BYTES", 1)
-    _same(_fits(spark), baseline)
+def test_inputs_cached_by_the_caller_in_one_partition(spark, baseline):
+    points = _points(spark).coalesce(1).persist()
+    try:
+        _same(fit_many(points, [FitSpec(**{**s.__dict__}) for s in SPECS]), baseline)
+    finally:
+        points.unpersist()
