@@ -62,10 +62,11 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
             np.add.reduceat((script > 0).astype(np.int64), begins))
 
 
-def train(documents: DataFrame, most_documents: int = 2000) -> LanguageModel:
+def train(documents: DataFrame, most_documents: int = 1000) -> LanguageModel:
     """Learn from rows with a text and a ``lang``; at most ``most_documents`` of each language, chosen by a hash of the id.
 
-    Rows that share a ``doc_id`` are all used.  Without any labelled text the model knows no language.
+    Up to 1000, Spark cuts each task's rows before it sorts a language in one place.  Eight tasks count the
+    sample, whatever its size, so the driver adds up eight tables.  Rows that share a ``doc_id`` are all used.  Without any labelled text the model knows no language.
     """
     known = documents.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -86,7 +87,7 @@ def train(documents: DataFrame, most_documents: int = 2000) -> LanguageModel:
                 [pa.array(list(totals)), pa.array([c.astype(np.float64).tobytes() for c in totals.values()], pa.binary())], ["lang", "counts"])
 
     sums: dict[str, np.ndarray] = {}
-    for row in sample.repartition(8, "doc_id").mapInArrow(counted, "lang string, counts binary").collect():
+    for row in sample.repartition(8).mapInArrow(counted, "lang string, counts binary").collect():
         sums[row.lang] = sums.get(row.lang, 0) + np.frombuffer(row.counts)
     languages = sorted(sums)
     if not languages:
