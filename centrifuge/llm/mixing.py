@@ -122,7 +122,9 @@ def draw_slots(targets: DataFrame, block: int, shard_blocks: int, seed: int) ->
 
     drawn = targets.mapInPandas(counts, "source_no int, source_size bigint, rest bigint, passes bigint, shard bigint, "
                                         "first bigint, drawn bigint")
-    return drawn.repartition("source_no", "shard").mapInPandas(
+    # A few bytes here become many slots, so the number of tasks is set and not left to the size of the rows.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return drawn.repartition(tasks, "source_no", "shard").mapInPandas(
         slots, "source_no int, shard bigint, block_no bigint, words bigint")
 
 
