@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrifuge.functions.numbers import trim_ws
-from centrifuge.operators.assignment import assign_nearest
+from centrifuge.operators.assignment import assign_nearest, nearest_struct
 from centrifuge.operators.features import scatter_table
+from centrifuge.operators.silhouette import cluster_moments, silhouette
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
-from centrifuge.sources.tables import specimen_vectors, table
+from centrifuge.session import fresh_output_dir
+from centrifuge.sources.tables import SPECIMEN_MEASURES, specimen_vectors, table
 
 ID = "specimen_id"
 NOTEBOOK = {"max_iter": 100, "stop": "variance", "empty": "relocate"}
@@ -37,6 +39,30 @@ def elbow_sweep_specimens(spark: SparkSession, base: str, ks=range(1, 11)) -> Da
     return spark.createDataFrame(rows, "k int, wcss double, iterations int, converged boolean")
 
 
+def choose_k_specimens(spark: SparkSession, base: str, ks=range(2, 11), out: str | None = None) -> DataFrame:
+    """The mean silhouette of the fit for each k; the highest (the smallest k on ties) is chosen.
+
+    Each specimen's cluster under the chosen k is written to the new folder ``out``.
+    """
+    pts = points(spark, base).select(ID, "features").persist()
+    try:
+        results = fit_many(pts, [FitSpec(k=k, **NOTEBOOK) for k in ks], id_col=ID)
+        names = [f"k{k}" for k in ks]
+        labelled = pts.select("*", *(nearest_struct(F.col("features"), r.centroid_pairs())["cluster_id"].alias(name)
+                                     for name, r in zip(names, results))).persist()
+        try:
+            moments = cluster_moments(labelled, names, len(SPECIMEN_MEASURES))
+            means = labelled.agg(*(F.avg(silhouette(F.col("features"), F.col(name), moments[name])).alias(name) for name in names)).first()
+            best = max(ks, key=lambda k: (means[f"k{k}"], -k))
+            labelled.select(ID, F.col(f"k{best}").alias("cluster_id")).write.parquet(out or fresh_output_dir(spark, "specimen-clusters"))
+        finally:
+            labelled.unpersist()
+    finally:
+        pts.unpersist()
+    rows = [(k, len(moments[f"k{k}"]), means[f"k{k}"], k == best) for k in ks]
+    return spark.createDataFrame(rows, "k int, clusters int, silhouette double, chosen boolean")
+
+
 def notebook_fit(spark: SparkSession, base: str, k: int = 4):
     pts = points(spark, base)
     result = fit(pts, k, id_col=ID, **NOTEBOOK)

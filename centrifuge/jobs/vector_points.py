@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrifuge.operators.assignment import assign_nearest
+from centrifuge.operators.codebooks import encode, fit_codebooks
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
 from centrifuge.session import fresh_output_dir
 from centrifuge.sources.tables import VECTOR_DIM, leading_dimensions, table, valid_vector_points as _valid, vector_point_rejects
@@ -53,3 +54,16 @@ def cluster_label_contingency_vector_points(spark: SparkSession, base: str) -> D
     pts = points(spark, base)
     result = fit(pts, 10, id_col=ID)
     return assign_nearest(pts, result.centroid_pairs()).groupBy("cluster_id", "label").agg(F.count("*").alias("points"))
+
+
+def compress_vector_points(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every point as four codes of 0..15, one per block of four features, with the squared error of that.
+
+    The codebooks (``block``, ``code``, ``centroid``) are written to the new folder ``out``.
+    """
+    pts = points(spark, base)
+    codebooks = fit_codebooks(pts, ID, blocks=4, width=VECTOR_DIM // 4)
+    entries = [(b, code, centroid) for b, book in enumerate(codebooks) for code, centroid in book.centroid_pairs()]
+    (spark.createDataFrame(entries, "block int, code int, centroid array<double>").coalesce(1)
+     .write.parquet(out or fresh_output_dir(spark, "vector-codebooks")))
+    return encode(pts, ID, codebooks)
