@@ -8,6 +8,7 @@ pass shared by all of them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -15,10 +16,13 @@ from pyspark.sql.utils import AnalysisException
 from centrifuge.functions.numbers import trim_ws
 from centrifuge.jobs import embeddings, landed_lines, plain_lines, vector_points
 from centrifuge.jobs.snapshot_jobs import run_snapshots
+from centrifuge.plans.kernel import STAT_CHANGED, KernelModel, partial_statistics
 from centrifuge.plans.lloyd import FitSpec, fit_many
 from centrifuge.session import BackgroundWrites, fresh_output_dir, path_exists, resolve, run_concurrently
 from centrifuge.sources.snapshots import (
+    SNAPSHOT_KEY,
     parse_snapshot_text,
+    parse_snapshots,
     snapshot_folder,
     write_local_centroids_tsv,
 )
@@ -136,6 +140,21 @@ def _written_snapshots(spark: SparkSession, out: str) -> DataFrame | None:
     return parse_snapshot_text(lines.withColumn("iteration", it), ["iteration"])
 
 
+def _snapshot_writer(spark: SparkSession, writes: BackgroundWrites, resumed: list[tuple[str, int]]):
+    """A callback that stores each new iteration of a fit, given every fit's ``(out, iteration resumed from)``."""
+    def on_snapshot(index, snap):
+        if snap.iteration == 0:
+            return
+        out, j = resumed[index]
+        pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
+        folder = snapshot_folder(out, j + snap.iteration)
+        # A complete snapshot stays untouched; one that an earlier attempt left half-written is completed.
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            writes.submit(lambda: write_local_centroids_tsv(spark, pairs, folder, mode="append"))
+
+    return on_snapshot
+
+
 def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Continue stopped point_lines runs from their latest complete snapshot, writing new snapshots onward.
 
@@ -172,17 +191,8 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
         if not resumable:
             return spark.createDataFrame([], RESUMED_SCHEMA)
         with BackgroundWrites() as writes:
-            def on_snapshot(index, snap):
-                if snap.iteration == 0:
-                    return
-                _, out, j, _ = resumable[index]
-                pairs = list(zip(snap.ids.tolist(), snap.centroids.tolist()))
-                folder = snapshot_folder(out, j + snap.iteration)
-                # A complete snapshot stays untouched; one that an earlier attempt left half-written is completed.
-                if not path_exists(spark, f"{folder}/_SUCCESS"):
-                    writes.submit(lambda: write_local_centroids_tsv(spark, pairs, folder, mode="append"))
-
-            results = fit_many(pts, [spec for *_, spec in resumable], id_col="line_id", on_snapshot=on_snapshot)
+            store = _snapshot_writer(spark, writes, [(out, j) for _, out, j, _ in resumable])
+            results = fit_many(pts, [spec for *_, spec in resumable], id_col="line_id", on_snapshot=store)
         for (r, _, j, _), res in zip(resumable, results):
             for snap in res.history[1:]:
                 for i, c in zip(snap.ids, snap.centroids):
@@ -192,6 +202,85 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
     return spark.createDataFrame(rows, RESUMED_SCHEMA)
 
 
+def _last_snapshots(spark: SparkSession, base: str, runs: list) -> dict[int, dict[int, dict[int, list[float]]]]:
+    """Each run's latest complete snapshot and, where complete, the two before it: {run: {iteration: {id: centroid}}}."""
+    lines = [table(spark, base, name).select(*SNAPSHOT_KEY, "value") for name in ("centroid_files", "stopped_snapshots")]
+    complete = (parse_snapshots(lines[0].unionByName(lines[1]), table(spark, base, "fit_runs"))
+                .filter("complete").filter(F.col("run_id").isin([r["run_id"] for r in runs])))
+    last = complete.groupBy("run_id").agg(F.max("iteration").alias("last"))
+    found: dict[int, dict] = {}
+    for row in complete.join(last, "run_id").filter("iteration >= last - 2").orderBy(*SNAPSHOT_KEY, "cluster_id").collect():
+        found.setdefault(row["run_id"], {}).setdefault(row["iteration"], {})[row["cluster_id"]] = row["centroid"]
+    return found
+
+
+def _ids_and_centroids(snapshot: dict[int, list[float]]):
+    return np.array(list(snapshot)), np.array(list(snapshot.values()))
+
+
+def _runs_with_moving_points(points: DataFrame, snapshots: dict[int, dict]) -> set[int]:
+    """Runs whose last pass labelled some point unlike the pass before, or where that cannot be told."""
+    models, unknown = [], set()
+    for run, stored in snapshots.items():
+        j = max(stored)
+        if j - 1 in stored and j - 2 in stored:
+            ids, centroids = _ids_and_centroids(stored[j - 1])
+            models.append(KernelModel(run, None, centroids.shape[1], ids, centroids, *_ids_and_centroids(stored[j - 2]), with_sums=False))
+        else:
+            unknown.add(run)
+    if not models:
+        return unknown
+    changed = partial_statistics(points, models).filter((F.col("stat") == STAT_CHANGED) & (F.col("value") > 0))
+    return unknown | {r["model"] for r in changed.collect()}
+
+
+def resume_fit_variance_runs(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Continue stopped runs of the variance rule, over any input, from their latest complete snapshots.
+
+    A run that had already stopped by either condition of the rule, or reached its cap,
+    has no rows.  ``moved`` counts the points that changed cluster in a pass; it is null
+    in the first new pass when the snapshot before the latest one is missing.  Every new
+    iteration is written to ``<out_path>_m_<i>`` under ``out_root`` (default: a new folder).
+    """
+    out_root = out_root or fresh_output_dir(spark, "resumed-variance-runs")
+    runs = [r for r in validate_requests(table(spark, base, "fit_runs")).collect()
+            if r["valid"] and r["stop_rule_norm"] == "variance"]
+    snapshots = _last_snapshots(spark, base, runs)
+    by_input: dict[tuple, list] = {}
+    for r in runs:
+        if r["run_id"] in snapshots and (r["max_iter"] is None or max(snapshots[r["run_id"]]) < r["max_iter"]):
+            by_input.setdefault((r["input_table"], tuple(r["cols"]) if r["input_table"] == "specimens" else None), []).append(r)
+    rows = []
+    for (input_table, cols), group in by_input.items():
+        pts = input_points(spark, base, input_table, list(cols) if cols else None).persist()
+        try:
+            n = pts.count()
+            moving = _runs_with_moving_points(pts, {r["run_id"]: snapshots[r["run_id"]] for r in group if n >= r["k"]})
+            resumed, specs = [], []
+            for r in group:
+                stored = snapshots[r["run_id"]]
+                j = max(stored)
+                ids, centroids = _ids_and_centroids(stored[j])
+                before = stored.get(j - 1)
+                if r["run_id"] not in moving or (before and _already_stopped(pts, r, before, stored[j], len(ids), centroids.shape[1])):
+                    continue
+                spec = _spec(r, init=centroids, init_ids=ids, max_iter=None if r["max_iter"] is None else r["max_iter"] - j)
+                spec.before = _ids_and_centroids(before) if before else None
+                specs.append(spec)
+                resumed.append((resolve(out_root, r["out_path"]), j))
+            if not specs:
+                continue
+            with BackgroundWrites() as writes:
+                results = fit_many(pts, specs, id_col=INPUT_ID[input_table], on_snapshot=_snapshot_writer(spark, writes, resumed))
+        finally:
+            pts.unpersist()
+        for (_, j), result in zip(resumed, results):
+            for snap in result.history[1:]:
+                moved = None if snap.iteration == 1 and result.spec.before is None else snap.changed
+                rows += [(result.spec.name, j + snap.iteration, i, c, moved, j) for i, c in zip(snap.ids.tolist(), snap.centroids.tolist())]
+    return spark.createDataFrame(rows, "run_id bigint, iteration int, cluster_id int, centroid array<double>, moved bigint, resumed_from int")
+
+
 RESUMED_SCHEMA = "run_id bigint, iteration int, cluster_id int, centroid array<double>, resumed_from int"
 
 

@@ -67,7 +67,11 @@ ARROW_BATCH_VALUES = 800_000
 
 @dataclass
 class FitSpec:
-    """Settings of one fit."""
+    """Settings of one fit.
+
+    A fit that goes on from stored centroids may name those ``before`` them, as
+    ``(ids, centroids)``; its first pass then counts the points that change cluster.
+    """
 
     k: int
     max_iter: int | None = 30
@@ -78,6 +82,7 @@ class FitSpec:
     group: object = None
     init: np.ndarray | None = None
     init_ids: list[int] | None = None
+    before: tuple | None = None
     name: object = None
 
     def validate(self) -> None:
@@ -189,8 +194,7 @@ class _State:
         self.dim = dim
         self.ids = np.asarray(ids, dtype=np.int64)
         self.centroids = np.asarray(centroids, dtype=np.float64)
-        self.prev_ids: np.ndarray | None = None
-        self.prev_centroids: np.ndarray | None = None
+        self.prev_ids, self.prev_centroids = (None, None) if spec.before is None else map(np.asarray, spec.before)
         self.history = [Snapshot(0, self.ids.copy(), self.centroids.copy())]
         self.iterations = 0
         self.done = False
@@ -410,6 +414,7 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
                         keep_mask[pos] = False
                 shifts_all = ((new - s.centroids) ** 2).sum(axis=1)
                 total = float(shifts_all[keep_mask].sum())
+                compared = s.prev_centroids is not None
                 s.prev_ids, s.prev_centroids = s.ids, s.centroids
                 s.ids = s.ids[keep_mask]
                 s.centroids = new[keep_mask]
@@ -421,7 +426,7 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
                 if s.spec.stop == "absolute":
                     stop = total < s.threshold
                 else:
-                    stop = total <= s.threshold or (s.iterations > 1 and changed == 0)
+                    stop = total <= s.threshold or (compared and changed == 0)
                 if stop:
                     s.done, s.converged = True, True
                 elif s.spec.max_iter is not None and s.iterations >= s.spec.max_iter:
