@@ -220,18 +220,20 @@ def _ids_and_centroids(snapshot: dict[int, list[float]]):
 
 def _runs_with_moving_points(points: DataFrame, snapshots: dict[int, dict]) -> set[int]:
     """Runs whose last pass labelled some point unlike the pass before, or where that cannot be told."""
-    models, unknown = [], set()
+    models, compared, unknown = [], [], set()
     for run, stored in snapshots.items():
         j = max(stored)
         if j - 1 in stored and j - 2 in stored:
             ids, centroids = _ids_and_centroids(stored[j - 1])
-            models.append(KernelModel(run, None, centroids.shape[1], ids, centroids, *_ids_and_centroids(stored[j - 2]), with_sums=False))
+            # Models go by position: run ids can exceed an int.
+            compared.append(run)
+            models.append(KernelModel(len(models), None, centroids.shape[1], ids, centroids, *_ids_and_centroids(stored[j - 2]), with_sums=False))
         else:
             unknown.add(run)
     if not models:
         return unknown
     changed = partial_statistics(points, models).filter((F.col("stat") == STAT_CHANGED) & (F.col("value") > 0))
-    return unknown | {r["model"] for r in changed.collect()}
+    return unknown | {compared[r["model"]] for r in changed.collect()}
 
 
 def resume_fit_variance_runs(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
