@@ -17,6 +17,7 @@ from centrifuge.plans.lloyd import FitSpec, fit, fit_many
 from centrifuge.session import BackgroundWrites, fresh_output_dir
 from centrifuge.sources.landed import (
     classify_labeled,
+    distinct_lines,
     infer_positional_types,
     labeled_points,
     labeled_rejects,
@@ -88,7 +89,7 @@ def repeated_points_point_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def line_width_profile(spark: SparkSession, base: str) -> DataFrame:
     """Lines and valid lines per field count (blank lines under 0), one line per line_id."""
-    parsed = classify_labeled(_lines(spark, base, [ID, "value"])).dropDuplicates([ID])
+    parsed = classify_labeled(distinct_lines(_lines(spark, base, [ID, "value"])))
     valid = F.when(~F.col("blank") & F.col("reason").isNull(), 1).otherwise(0)
     return (parsed.groupBy(F.col("n_fields").cast("int").alias("n_fields"))
             .agg(F.count("*").alias("lines"), F.sum(valid).cast("bigint").alias("valid_lines")))
@@ -104,7 +105,7 @@ def headerless_table(spark: SparkSession, base: str) -> DataFrame:
 def _positional(spark, base):
     from centrifuge.functions.numbers import is_blank
 
-    lines = _lines(spark, base, [ID, "value"]).dropDuplicates([ID]).filter(~is_blank(F.col("value")))
+    lines = distinct_lines(_lines(spark, base, [ID, "value"])).filter(~is_blank(F.col("value")))
     return positional_fields(lines).drop(ID)
 
 
@@ -119,7 +120,7 @@ def read_headerless_csv_columns(spark: SparkSession, base: str, out: str | None
 
 def late_lines_report(spark: SparkSession, base: str, delay_hours: float = 24.0) -> DataFrame:
     """Lines that arrived more than ``delay`` after the first line of their file, with the lateness in hours."""
-    lines = _lines(spark, base, [ID, "file_name", "loaded_at"]).dropDuplicates([ID])
+    lines = distinct_lines(_lines(spark, base, [ID, "file_name", "loaded_at"]))
     starts = lines.groupBy("file_name").agg(F.min("loaded_at").alias("file_start"))
     hours = (F.unix_micros("loaded_at") - F.unix_micros("file_start")) / F.lit(3_600_000_000.0)
     return (lines.join(starts, "file_name", "inner")
@@ -137,12 +138,23 @@ def text_fit(spark: SparkSession, base: str, k: int = 4, max_iter: int | None =
     return fit(pts, k, max_iter=max_iter, id_col=ID), pts
 
 
+def _quarantine_and_fit(spark: SparkSession, base: str, folder: str, spec: FitSpec, on_snapshot=None):
+    """Write the rejected lines and fit the valid ones; the landed lines are read and parsed once for both."""
+    parsed = classify_labeled(distinct_lines(_lines(spark, base, [ID, "file_name", "line_no", "value"]))).select(
+        ID, "features", "reason", F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "value")).alias("line"))
+    parsed = parsed.persist()
+    try:
+        quarantine(parsed.filter(F.col("reason").isNotNull()).select(ID, "line.*", "reason"), folder)
+        return fit_many(parsed.filter(F.col("features").isNotNull()), [spec], id_col=ID, on_snapshot=on_snapshot)[0]
+    finally:
+        parsed.unpersist()
+
+
 def text_fit_tuple_output(spark: SparkSession, base: str, k: int = 4, max_iter: int = 30,
                           out_dir: str | None = None) -> DataFrame:
     """The capped program end to end: quarantine rejects, fit, write ``(id,[c1,...])`` text when converged."""
     out_dir = out_dir or fresh_output_dir(spark, "text-fit")
-    quarantine(rejects(spark, base), out_dir + "/quarantine")
-    result, _ = text_fit(spark, base, k, max_iter)
+    result = _quarantine_and_fit(spark, base, out_dir + "/quarantine", FitSpec(k=k, max_iter=max_iter))
     frame = result.centroids_frame(spark)
     if result.converged:
         write_centroids_tuples(frame, out_dir + "/centroids", mode="error")
@@ -153,7 +165,6 @@ def snapshot_fit_history(spark: SparkSession, base: str, k: int = 4, out: str |
     """The per-iteration program: no cap, each iteration written to ``<out>_m_<i>`` as it is produced."""
     root = fresh_output_dir(spark, "snapshot-fit")
     out = out or root + "/model"
-    quarantine(rejects(spark, base), root + "/quarantine")
 
     with BackgroundWrites() as writes:
         def write(_, snap):
@@ -167,7 +178,7 @@ def snapshot_fit_history(spark: SparkSession, base: str, k: int = 4, out: str |
             else:
                 writes.submit(task)
 
-        result = fit_many(points(spark, base), [FitSpec(k=k, max_iter=None)], id_col=ID, on_snapshot=write)[0]
+        result = _quarantine_and_fit(spark, base, root + "/quarantine", FitSpec(k=k, max_iter=None), on_snapshot=write)
     return result.history_frame(spark)
 
 

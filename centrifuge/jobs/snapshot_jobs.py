@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from centrifuge.functions.distances import squared_distance
 from centrifuge.session import fresh_output_dir, resolve, run_concurrently
+from centrifuge.sources.parts import add_part, read_latest_rows
 from centrifuge.sources.snapshots import (
     SNAPSHOT_KEY,
     latest_complete,
@@ -71,14 +72,12 @@ def latest_complete_snapshot_per_run(spark: SparkSession, base: str) -> DataFram
 
 
 def snapshots_to_partitioned_table(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Snapshots as a Parquet table partitioned by run and iteration; rewriting replaces partitions."""
+    """Snapshots as a Parquet table partitioned by run and iteration; snapshots written again count once."""
     folder = folder or fresh_output_dir(spark, "snapshot-table")
     snaps = run_snapshots(spark, base).select("run_id", "iteration", "cluster_id", "centroid", "complete")
-    (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SNAPSHOT_KEY).parquet(folder))
-    back = spark.read.parquet(folder)
-    return back.select(F.col("run_id").cast("bigint"), F.col("iteration").cast("int"), "cluster_id", "centroid",
-                       "complete")
+    add_part(snaps, folder, SNAPSHOT_KEY)
+    schema = "run_id bigint, iteration int, cluster_id int, centroid array<double>, complete boolean"
+    return read_latest_rows(spark, folder, schema, SNAPSHOT_KEY).select("run_id", "iteration", "cluster_id", "centroid", "complete")
 
 
 def _consecutive(spark: SparkSession, base: str):
@@ -126,15 +125,14 @@ def renumber_snapshot_centroids(spark: SparkSession, base: str) -> DataFrame:
 def publish_snapshot_centroids(spark: SparkSession, base: str, model_table: str | None = None) -> DataFrame:
     """Upsert each run's latest complete snapshot into a model table keyed by (run_id, cluster_id).
 
-    The table is partitioned by run; a dynamic partition overwrite replaces
-    exactly the runs in this batch (dropping ids they no longer have) and
-    leaves every other run's rows untouched, so a rerun gives the same table.
+    A run's rows are those of the newest part of the table that names it, so this batch
+    replaces exactly its own runs (with the ids they no longer have), leaves every other
+    run as it was, and a rerun gives the same table.
     """
     model_table = model_table or fresh_output_dir(spark, "model-table")
     latest = latest_complete(run_snapshots(spark, base))
     runs = table(spark, base, "fit_runs").select("run_id", "submitted_at")
     batch = latest.join(runs, "run_id", "inner").select("run_id", "cluster_id", "iteration", "centroid", "submitted_at")
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(model_table))
-    back = spark.read.parquet(model_table)
-    return back.select(F.col("run_id").cast("bigint"), "cluster_id", "iteration", "centroid", "submitted_at")
+    add_part(batch, model_table, ("run_id",))
+    schema = "run_id bigint, cluster_id int, iteration int, centroid array<double>, submitted_at timestamp"
+    return read_latest_rows(spark, model_table, schema, ["run_id"]).select("run_id", "cluster_id", "iteration", "centroid", "submitted_at")

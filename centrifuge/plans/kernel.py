@@ -37,6 +37,8 @@ CANDIDATES_SCHEMA = "model int, point_id {id_type}, sq_distance double, cluster_
 # Centroid payloads above this many bytes travel as a broadcast variable
 # instead of inside every task's closure.
 CLOSURE_PAYLOAD_LIMIT = 1 << 20
+# Points whose distances are computed at a time, so that the work stays in the processor's cache.
+BLOCK_ROWS = 8192
 
 
 @dataclass
@@ -89,21 +91,27 @@ def point_matrix(vectors) -> np.ndarray:
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     if not np.isfinite(flat).all():
         raise ValueError("feature vectors must hold finite numbers only")
-    return flat.reshape(len(vectors), -1)
+    # Column by column, as distances and sums read it.
+    return np.asfortranarray(flat.reshape(len(vectors), -1))
 
 
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each row's nearest centroid (the first on ties) and the squared distance to it."""
     best = np.full(len(x), np.inf)
     label = np.zeros(len(x), dtype=np.int64)
-    for c, row in enumerate(centroids):
-        acc = np.zeros(len(x))
-        for j, value in enumerate(row):
-            diff = x[:, j] - value
-            acc += diff * diff
-        better = acc < best
-        best[better] = acc[better]
-        label[better] = c
+    for start in range(0, len(x), BLOCK_ROWS):
+        block = x[start:start + BLOCK_ROWS]
+        diff, acc = np.empty(len(block)), np.empty(len(block))
+        near, at = best[start:start + BLOCK_ROWS], label[start:start + BLOCK_ROWS]
+        for c, row in enumerate(centroids):
+            acc.fill(0.0)
+            for j, value in enumerate(row):
+                np.subtract(block[:, j], value, out=diff)
+                np.multiply(diff, diff, out=diff)
+                np.add(acc, diff, out=acc)
+            better = acc < near
+            np.copyto(near, acc, where=better)
+            np.copyto(at, c, where=better)
     return label, best
 
 
@@ -135,7 +143,7 @@ def _task_function(load, grouped: bool, mode: str):
             else:
                 parts = [(by_group.get(None, []), None)]
             for group_models, rows in parts:
-                x_group = x_all if rows is None else x_all[rows]
+                x_group = x_all if rows is None else np.asfortranarray(x_all[rows])
                 for model, _, dim, ids, centroids, prev_ids, prev_centroids, with_sums, take in group_models:
                     x = x_group[:, :dim]
                     label, best = nearest(x, centroids)
@@ -145,6 +153,8 @@ def _task_function(load, grouped: bool, mode: str):
                         found = candidates.setdefault(model, [])
                         for i in order:
                             found.append((pid[i], float(best[i]), int(ids[label[i]]), x[i].tolist()))
+                        found.sort(key=lambda row: (-row[1], row[0]))
+                        del found[take:]
                         continue
                     k = centroids.shape[0]
                     acc = partial.get(model)
@@ -233,7 +243,9 @@ def partial_statistics(points: DataFrame, models: list[KernelModel], features_co
     :data:`STAT_SQ_DISTANCE`, or :data:`STAT_CHANGED` (cluster_id -1).
     """
     partials = task_partials(points, models, features_col, group_col)
-    return partials.groupBy("model", "cluster_id", "stat").agg(F.sum("value").alias("value"))
+    # One value per task and key, added in ascending order so that a rerun gives the same bits.
+    total = F.aggregate(F.array_sort(F.collect_list("value")), F.lit(0.0), lambda done, value: done + value)
+    return partials.groupBy("model", "cluster_id", "stat").agg(total.alias("value"))
 
 
 def partial_rows_bound(points: DataFrame, models: list[KernelModel]) -> int:

@@ -246,26 +246,34 @@ def _collect_stats(points, states, features_col, group_col, with_prev):
             prev_ids=s.prev_ids if with_prev(s) else None,
             prev_centroids=s.prev_centroids if with_prev(s) else None,
         ))
-    if partial_rows_bound(points, models) <= DIRECT_PARTIAL_ROWS:
-        # Few tasks: take the per-task partials as they are and add them up
-        # here, one stage per pass instead of two.
-        rows = task_partials(points, models, features_col, group_col).collect()
-    else:
-        rows = partial_statistics(points, models, features_col, group_col).collect()
-    out = {s.index: {"count": {}, "sq": {}, "sums": {}, "changed": 0.0} for s in states}
-    for r in rows:
-        entry = out[r["model"]]
-        stat, cid, value = r["stat"], r["cluster_id"], r["value"]
-        if stat == STAT_COUNT:
-            entry["count"][cid] = entry["count"].get(cid, 0.0) + value
-        elif stat == STAT_SQ_DISTANCE:
-            entry["sq"][cid] = entry["sq"].get(cid, 0.0) + value
-        elif stat == STAT_CHANGED:
-            entry["changed"] += value
-        else:
-            sums = entry["sums"].setdefault(cid, {})
-            sums[stat] = sums.get(stat, 0.0) + value
-    return out
+    # Few partials are added up here, one stage per pass instead of two.  Both ways add the
+    # values of a key in ascending order, so the sums are the same.
+    few = partial_rows_bound(points, models) <= DIRECT_PARTIAL_ROWS
+    rows = (task_partials if few else partial_statistics)(points, models, features_col, group_col).toArrow()
+    model, cluster, stat, value = (rows[name].to_numpy() for name in ("model", "cluster_id", "stat", "value"))
+    order = np.lexsort((value, model))
+    model, cluster, stat, value = model[order], cluster[order], stat[order], value[order]
+    return {s.index: _Statistics(s, *(x[slice(*np.searchsorted(model, [s.index, s.index + 1]))] for x in (cluster, stat, value)))
+            for s in states}
+
+
+class _Statistics:
+    """What one pass found for a model: counts, squared distances and sums by position of the cluster, and points that moved."""
+
+    def __init__(self, state: _State, cluster: np.ndarray, stat: np.ndarray, value: np.ndarray):
+        k, dim = len(state.ids), state.dim
+        by_id = np.argsort(state.ids)
+        own = stat != STAT_CHANGED
+        position = np.zeros(len(cluster), dtype=np.int64)
+        position[own] = by_id[np.searchsorted(state.ids[by_id], cluster[own])]
+
+        def total(rows, key, size):
+            return np.bincount(key[rows], weights=value[rows], minlength=size)
+
+        self.counts = total(stat == STAT_COUNT, position, k)
+        self.sq_distances = total(stat == STAT_SQ_DISTANCE, position, k)
+        self.sums = total(stat >= 0, position * dim + stat, k * dim).reshape(k, dim)
+        self.changed = int(round(value[~own].sum()))
 
 
 def _seed(points: DataFrame, states_specs, id_col, features_col, group_col, order_cols):
@@ -392,11 +400,8 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
             relocations = []
             updates = {}
             for s in active:
-                st = stats[s.index]
-                k_alive = len(s.ids)
-                counts = np.array([st["count"].get(int(i), 0.0) for i in s.ids])
-                sums = np.array([[st["sums"].get(int(i), {}).get(j, 0.0) for j in range(s.dim)] for i in s.ids]).reshape(k_alive, s.dim)
-                changed = int(round(st["changed"])) if s.prev_centroids is not None else int(round(counts.sum()))
+                counts, sums = stats[s.index].counts, stats[s.index].sums
+                changed = stats[s.index].changed if s.prev_centroids is not None else int(round(counts.sum()))
                 updates[s.index] = (counts, sums, changed)
                 empty = [int(i) for i, c in zip(s.ids, counts) if c == 0]
                 if empty and s.spec.empty == "relocate":
@@ -433,10 +438,8 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
                     s.done = True
         final = _collect_stats(points, states, features_col, group_col, lambda s: False)
         for s in states:
-            st = final[s.index]
-            sizes = np.array([st["count"].get(int(i), 0.0) for i in s.ids]).astype(np.int64)
-            sq = np.array([st["sq"].get(int(i), 0.0) for i in s.ids])
-            results[s.index] = FitResult(s.spec, s.dim, s.threshold, s.iterations, s.converged, s.history, sizes, sq)
+            sizes = final[s.index].counts.astype(np.int64)
+            results[s.index] = FitResult(s.spec, s.dim, s.threshold, s.iterations, s.converged, s.history, sizes, final[s.index].sq_distances)
 
 
 def _relocate(points, relocations, updates, id_col, features_col, group_col):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from centrifuge.jobs.snapshot_jobs import latest_complete, run_snapshots
 from centrifuge.session import fresh_output_dir
+from centrifuge.sources.parts import read_batches
 from centrifuge.sources.tables import table
 from centrifuge.streaming import scoring
 
@@ -52,7 +53,7 @@ def stream_assign_point_lines(spark: SparkSession, base: str, root: str | None =
     q = scoring.start_scoring(spark, landing_source(base), published_model(spark, base), root + "/scored", ckpt,
                               quarantine_dir=root + "/quarantine")
     q.awaitTermination()
-    return spark.read.schema(scoring.SCORED_SCHEMA).parquet(root + "/scored").select("line_id", "cluster_id", "sq_distance", "loaded_at")
+    return read_batches(spark, root + "/scored", scoring.SCORED_SCHEMA).select("line_id", "cluster_id", "sq_distance", "loaded_at")
 
 
 def stream_daily_cluster_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -79,4 +80,4 @@ def online_centroid_updates(spark: SparkSession, base: str, root: str | None = N
     root, ckpt = _folders(spark, "stream-online", root)
     q = scoring.start_online_updates(spark, landing_source(base), published_model(spark, base), root + "/model", ckpt)
     q.awaitTermination()
-    return spark.read.parquet(root + "/model").select("batch_id", "cluster_id", "centroid", "points_seen")
+    return read_batches(spark, root + "/model", scoring.MODEL_SCHEMA).select("batch_id", "cluster_id", "centroid", "points_seen")

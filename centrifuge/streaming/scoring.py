@@ -11,9 +11,9 @@ and are still counted in their own load day.  The de-duplication state grows
 with the number of distinct lines; the RocksDB state store keeps it on local
 disk of the executors and in the checkpoint, not in memory.
 
-Sinks are idempotent per micro-batch (each batch overwrites its own
-``batch_id`` partition, or the whole small aggregate table), so a batch
-replayed after a failure does not duplicate rows.
+Each micro-batch writes to its own ``batch_id`` folder.  A batch replayed after
+a failure adds a newer part there, and ``read_batches`` takes only the newest, so
+rows are never duplicated and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centrifuge.operators.assignment import assign_nearest
-from centrifuge.session import path_exists
 from centrifuge.sources.landed import LANDED_SCHEMA, classify_labeled, keep_where
+from centrifuge.sources.parts import add_part, read_batches
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ID = "line_id"
@@ -33,6 +33,7 @@ ID = "line_id"
 SCORED_SCHEMA = "line_id bigint, cluster_id int, sq_distance double, loaded_at timestamp, batch_id bigint"
 DAILY_SCHEMA = "load_day date, cluster_id int, points bigint, sum_sq_distance double, batch_id bigint"
 FILES_SCHEMA = "file_name string, lines bigint, blank bigint, rejected bigint, valid bigint, batch_id bigint"
+MODEL_SCHEMA = "cluster_id int, centroid array<double>, points_seen bigint, batch_id bigint"
 # Points that a published model counts for in each of its clusters when online updates start from it.
 PUBLISHED_WEIGHT = 1000
 
@@ -60,14 +61,12 @@ def _batch_writer(out_dir: str, quarantine_dir: str | None, centroids):
         parsed = classify_labeled(batch).persist()
         try:
             scored = (assign_nearest(parsed.filter(F.col("features").isNotNull()), centroids)
-                      .select(ID, "cluster_id", "sq_distance", "loaded_at", F.lit(batch_id).alias("batch_id")))
-            (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(out_dir))
+                      .select(ID, "cluster_id", "sq_distance", "loaded_at"))
+            add_part(scored, f"{out_dir}/batch_id={batch_id}")
             if quarantine_dir:
                 rejected = parsed.filter(F.col("reason").isNotNull()).select(
-                    ID, "file_name", "line_no", "value", "reason", F.lit(batch_id).alias("batch_id"))
-                (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(quarantine_dir))
+                    ID, "file_name", "line_no", "value", "reason")
+                add_part(rejected, f"{quarantine_dir}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -86,20 +85,16 @@ def start_scoring(spark: SparkSession, source: str, centroids, out_dir: str, che
 
 
 def _versioned(folder: str):
-    """Each micro-batch's complete table goes to its own ``batch_id`` partition.
-
-    A replayed batch rewrites only its own partition; earlier versions stay.
-    """
+    """Each micro-batch's complete table goes to its own ``batch_id`` folder; earlier versions stay."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
+        add_part(batch, f"{folder}/batch_id={batch_id}")
 
     return write
 
 
 def latest_version(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The table written by the last micro-batch of a versioned sink."""
-    table = spark.read.schema(schema).parquet(folder)
+    table = read_batches(spark, folder, schema)
     last = table.agg(F.max("batch_id")).first()[0]
     return table.filter(F.col("batch_id") == last).drop("batch_id")
 
@@ -134,13 +129,9 @@ def start_rejects_by_file(spark: SparkSession, source: str, out_dir: str, checkp
 
 
 def _online_writer(spark: SparkSession, model_dir: str, initial: list[tuple[int, list[float]]]):
-    schema = "cluster_id int, centroid array<double>, points_seen bigint, batch_id bigint"
-
     def current(batch_id: int):
-        last = None
-        if path_exists(spark, model_dir):
-            stored = spark.read.schema(schema).parquet(model_dir).filter(F.col("batch_id") < batch_id)
-            last = stored.agg(F.max("batch_id")).first()[0]
+        stored = read_batches(spark, model_dir, MODEL_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
         if last is None:
             return [(i, np.array(c, dtype=np.float64), PUBLISHED_WEIGHT) for i, c in initial]
         rows = stored.filter(F.col("batch_id") == last).orderBy("cluster_id").collect()
@@ -163,9 +154,8 @@ def _online_writer(spark: SparkSession, model_dir: str, initial: list[tuple[int,
                 batch_sum = np.array([r[f"s{j}"] for j in range(dim)], dtype=np.float64)
                 c = (c * seen + batch_sum) / total
                 seen = total
-            rows.append((int(i), [float(v) for v in c], int(seen), int(batch_id)))
-        (spark.createDataFrame(rows, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(model_dir))
+            rows.append((int(i), [float(v) for v in c], int(seen)))
+        add_part(spark.createDataFrame(rows, "cluster_id int, centroid array<double>, points_seen bigint"), f"{model_dir}/batch_id={batch_id}")
 
     return write
 
@@ -177,7 +167,7 @@ def start_online_updates(spark: SparkSession, source: str, initial: list[tuple[i
 
     The initial centroids count as the mean of ``PUBLISHED_WEIGHT`` points each.
 
-    The model after batch b is stored as partition ``batch_id=b`` of
+    The model after batch b is stored under ``batch_id=b`` in
     ``model_dir``; a restarted query continues from the last stored version.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
