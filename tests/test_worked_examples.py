@@ -159,6 +159,23 @@ def test_one_pass_over_embeddings(spark, base):
     assert min(embeddings.variance_threshold_embeddings(spark, base).first()) == pytest.approx(1e-4 * 986 / 9 / 64)
 
 
+def test_fits_of_embeddings(spark, base):
+    # The clusters settle at 0.5 (0 and 1), 11.5 (10 and 13), 20 and 30.
+    fitted = embeddings.fit_embeddings_variance_rule(spark, base).orderBy("cluster_id").collect()
+    assert [(r.centroid[0], r["size"]) for r in fitted] == [(0.5, 2), (11.5, 2), (20.0, 1), (30.0, 1)]
+    assert rows(embeddings.centroid_separation_embeddings(spark, base), "a", "b", "l2_distance") == [
+        (0, 1, 11.0), (0, 2, 19.5), (0, 3, 29.5), (1, 2, 8.5), (1, 3, 18.5), (2, 3, 10.0)]
+    assert rows(embeddings.elbow_embeddings(spark, base, (1, 4)), "k", "wcss") == [(1, pytest.approx(986 / 1.5)), (4, 5.0)]
+    sums = embeddings.cluster_sums_seed_assignment(spark, base, 4).orderBy("cluster_id").collect()
+    assert [(r["size"], r.total[0], r.total[1]) for r in sums] == [(2, 1.0, 0.0), (2, 23.0, 0.0), (1, 20.0, 0.0), (1, 30.0, 0.0)]
+
+
+def test_outliers_of_landed_lines(spark, base):
+    # Both points of a cluster lie at the cluster's mean distance, so only a factor below 1 reports them.
+    assert landed_lines.distance_outliers_point_lines(spark, base).count() == 0
+    assert rows(landed_lines.distance_outliers_point_lines(spark, base, 0.5)) == [(10, 2, 1.0, 1.0), (4, 2, 1.0, 1.0), (6, 3, 25.0, 1.0), (7, 3, 25.0, 1.0)]
+
+
 def test_streams_count_every_line_once_across_a_restart(spark, base, tmp_path):
     landing = tmp_path / "tables"
     lines = spark.read.parquet(f"{base}/point_lines.parquet")
