@@ -2,8 +2,10 @@
 
 Distinct vectors are dealt to shards by hash.  A shard's index is a hierarchy of graphs:
 each layer holds a fraction of the vectors below it, and a flat array lists the
-neighbours of every vector.  A search goes down the layers from one entry point and widens
-on the lowest.  Every query visits every shard, and the results are merged.
+neighbours of every vector.  A search compares all of the small top layer, goes down from the
+nearest found there and widens on the lowest.  Links lead in different directions, so that a
+search can leave a group of vectors that are nearly equal.  Every query visits every shard,
+and the results are merged.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ class Graph:
 
     def search(self, queries: np.ndarray, width: int, lowest: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest nodes found for each query on layer ``lowest``, nearest first, and their cosines."""
-        found = np.zeros((len(queries), 1), np.int64)
+        found = np.argsort(-(queries @ self.vectors[:len(self.layers[-1])].T), axis=1)[:, :4]
         for level in range(len(self.layers) - 1, lowest - 1, -1):
             found, near = self._walk(queries, found, self.layers[level], width if level == lowest else 4)
         return found, near
@@ -38,7 +40,7 @@ class Graph:
     def _walk(self, queries: np.ndarray, start: np.ndarray, links: np.ndarray, width: int, step: int = 4):
         """Best-first search of all queries at once; each turn opens the nearest unopened nodes of every query."""
         best = np.full((len(queries), width), -1)
-        near = np.full((len(queries), width), -np.inf, np.float32)
+        near = np.full((len(queries), width), -np.inf)
         seen = start[:, :width]
         best[:, :seen.shape[1]] = seen
         near[:, :seen.shape[1]] = np.where(seen >= 0, np.einsum("qd,qkd->qk", queries, self.vectors[seen]), -np.inf)
@@ -64,49 +66,80 @@ class Graph:
         return best, near
 
 
-def _connect(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, found: np.ndarray) -> None:
-    """Link new ``nodes`` and the candidates ``found`` for them both ways; every node keeps its nearest links."""
+def _chosen(vectors: np.ndarray, candidates: np.ndarray, near: np.ndarray, degree: int) -> np.ndarray:
+    """The ``degree`` candidates each node links to, padded with -1; they come nearest first, ``near`` has their cosines.
+
+    A candidate that is nearer to the node than to all chosen before it leads in a new direction.
+    These go first, and the nearest of the others fill the places left.
+    """
+    own = vectors[candidates]
+    mutual = own @ own.transpose(0, 2, 1)
+    new = np.zeros(candidates.shape, bool)
+    closest = np.full(candidates.shape, -np.inf)
+    for i in range(candidates.shape[1]):
+        new[:, i] = (near[:, i] > closest[:, i]) & (candidates[:, i] >= 0)
+        np.maximum(closest, mutual[:, i], out=closest, where=new[:, i, None])
+    order = np.argsort(np.where(candidates < 0, 2, ~new), axis=1, kind="stable")[:, :degree]
+    return np.take_along_axis(candidates, order, axis=1)
+
+
+def _connect(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, found: np.ndarray, near: np.ndarray) -> None:
+    """Link new ``nodes`` both ways with a choice of the candidates ``found`` for them; full nodes choose their links anew."""
     degree = links.shape[1]
-    heads, tails = np.repeat(nodes, found.shape[1]), found.ravel()
-    good = (tails >= 0) & (heads != tails)
-    heads, tails = heads[good], tails[good]
+    own = _chosen(vectors, found, near, degree)
+    heads, tails = np.repeat(nodes, own.shape[1]), own.ravel()
+    heads, tails = heads[tails >= 0], tails[tails >= 0]
     touched = np.union1d(tails, nodes)
     old = links[touched]
     pairs = np.unique(np.stack([np.concatenate([heads, tails, np.repeat(touched, degree)[old.ravel() >= 0]]),
                                 np.concatenate([tails, heads, old.ravel()[old.ravel() >= 0]])]), axis=1)
     near = np.einsum("nd,nd->n", vectors[pairs[0]], vectors[pairs[1]])
     order = np.lexsort([-near, pairs[0]])
-    heads, tails = pairs[0][order], pairs[1][order]
-    begin = np.searchsorted(heads, touched)
-    rank = np.arange(len(heads)) - np.repeat(begin, np.diff(np.append(begin, len(heads))))
-    kept = rank < degree
+    tails, near = pairs[1][order], near[order]
+    begin = np.searchsorted(pairs[0], touched)
+    count = np.diff(np.append(begin, len(tails)))
     links[touched] = -1
-    links[heads[kept], rank[kept]] = tails[kept]
+    by_count = np.argsort(count, kind="stable")
+    for start in range(0, len(touched), 512):
+        these = by_count[start:start + 512]
+        place = np.arange(count[these].max())
+        inside = place < count[these, None]
+        at = np.where(inside, begin[these, None] + place, 0)
+        candidates = np.where(inside, tails[at], -1)
+        if len(place) > degree:
+            candidates = _chosen(vectors, candidates, near[at], degree)
+        links[touched[these], :candidates.shape[1]] = candidates
 
 
 def build_graph(vectors: np.ndarray, degree: int = 16, width: int = 48, batch: int = 256) -> Graph:
     """Index unit vectors, which must come in random order.  Each layer holds a sixteenth of the one below.
 
-    Vectors join in batches: a batch searches the graph so far and itself, then links up.
+    A layer starts with the links of the one above.  Vectors join in batches: a batch searches
+    the graph so far and itself, then links up.  Vectors need double precision, in which the
+    cosines of nearly equal ones still differ.
     """
     sizes = [len(vectors)]
     while sizes[-1] > 16 * degree:
         sizes.append(sizes[-1] // 16)
     graph = Graph(vectors, [])
     layers = [np.full((size, degree * (2 if i == 0 else 1)), -1) for i, size in enumerate(sizes)]
+    done = 0
     for level in range(len(sizes) - 1, -1, -1):
-        links, done = layers[level], 1
+        links = layers[level]
+        if done:
+            links[:done, :degree] = layers[level + 1]
         graph.layers = layers[level:]
-        while done < sizes[level]:
-            nodes = np.arange(done, min(sizes[level], done + min(batch, 2 * done)))
-            found, near = graph.search(vectors[nodes], width)
+        while done < sizes[level] and len(vectors) > 1:
+            nodes = np.arange(done, min(sizes[level], done + batch) if done else sizes[level])
             among = vectors[nodes] @ vectors[nodes].T
             np.fill_diagonal(among, -np.inf)
-            mates = np.argsort(-among, axis=1)[:, :degree]
-            both = np.concatenate([found, nodes[mates]], axis=1)
-            cosines = np.concatenate([near, np.take_along_axis(among, mates, axis=1)], axis=1)
-            top = np.argsort(-cosines, axis=1)[:, :2 * degree]
-            _connect(vectors, links, nodes, np.take_along_axis(both, top, axis=1))
+            both = np.argsort(-among, axis=1)[:, :min(degree if done else width, len(nodes) - 1)]
+            cosines, both = np.take_along_axis(among, both, axis=1), nodes[both]
+            if done:
+                found, near = graph.search(vectors[nodes], width)
+                both, cosines = np.concatenate([found, both], axis=1), np.concatenate([near, cosines], axis=1)
+            order = np.argsort(-cosines, axis=1)
+            _connect(vectors, links, nodes, np.take_along_axis(both, order, axis=1), np.take_along_axis(cosines, order, axis=1))
             done = nodes[-1] + 1
     return Graph(vectors, layers)
 
@@ -115,7 +148,7 @@ def _shard_results(keys: list[np.ndarray], vectors: np.ndarray, graph: Graph, as
                    k: int, width: int) -> pa.RecordBatch:
     """The ``k`` nearest vectors of one shard for each query, scored in double precision."""
     queries = _matrix(asked["vector"])
-    found, _ = graph.search(_unit(queries).astype(np.float32), max(width, k))
+    found, _ = graph.search(_unit(queries), max(width, k))
     lengths = np.linalg.norm(vectors, axis=1)
     scores = np.einsum("qd,qkd->qk", queries, vectors[found]) / (np.linalg.norm(queries, axis=1)[:, None] * lengths[found])
     scores[found < 0] = -np.inf
@@ -175,7 +208,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, width: int = 96) -> DataF
                     if index is None:
                         keys = [np.concatenate([x[name].to_numpy() for x in gathered]) for name in ("key", "check", "first_id")]
                         own = np.concatenate([_matrix(x["vector"]) for x in gathered])
-                        index = keys, own, build_graph(_unit(own).astype(np.float32))
+                        index = keys, own, build_graph(_unit(own))
                     for start in range(0, part.num_rows, 512):
                         yield _shard_results(*index, part.slice(start, 512), k + 1, width)
 

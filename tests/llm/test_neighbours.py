@@ -27,6 +27,20 @@ def test_recall_and_exact_scores(spark):
     assert hits / 600 >= 0.95
 
 
+def test_recall_beside_many_nearly_equal_vectors():
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(5000, 32))
+    copies = rng.random(5000) < 1 / 3
+    copies[0] = True
+    data[copies] = data[0] + 0.001 * rng.normal(size=(copies.sum(), 32))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    asked = np.arange(0, 5000, 10)
+    found, _ = neighbours.build_graph(data).search(data[asked], 96)
+    best = np.argsort(-(data[asked] @ data.T), axis=1)[:, :6]
+    recall = np.array([len(set(own[:6]) & set(true)) / 6 for own, true in zip(found, best)])
+    assert recall[copies[asked]].mean() >= 0.95 and recall[~copies[asked]].mean() >= 0.95
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], True), (2, [2.0, 0.0], True), (3, [0.0, 0.0], True), (4, None, True), (5, [1.0, None], True),
             (6, [float("nan"), 1.0], True), (7, [0.0, 1.0], None), (8, [], True), (9, [1.0, 0.0, 0.0], True), (None, [1.0, 1.0], True), (1, [1.0, 0.0], True)]
