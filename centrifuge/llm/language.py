@@ -15,17 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 UNKNOWN = "und"
-#: First code point of each range of letters, and its script ("" where ranges hold no letters or several scripts).
+#: First code point of each range of letters, and its script ("" where ranges hold no letters, several scripts or rare ones).
 SCRIPTS = [
     (0x0, ""), (0x41, "Latin"), (0x5B, ""), (0x61, "Latin"), (0x7B, ""), (0xC0, "Latin"), (0x2B0, ""), (0x370, "Greek"),
-    (0x400, "Cyrillic"), (0x530, "Armenian"), (0x590, "Hebrew"), (0x600, "Arabic"), (0x700, ""), (0x900, "Devanagari"),
-    (0x980, "Bengali"), (0xA00, ""), (0xB80, "Tamil"), (0xC00, ""), (0xE00, "Thai"), (0xE80, ""), (0x10A0, "Georgian"),
-    (0x1100, "Hangul"), (0x1200, ""), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""), (0x3040, "Kana"), (0x3100, ""),
-    (0x4E00, "Han"), (0xA000, ""), (0xAC00, "Hangul"), (0xD7B0, ""),
+    (0x400, "Cyrillic"), (0x530, "Armenian"), (0x590, "Hebrew"), (0x600, "Arabic"), (0x700, "Syriac"), (0x750, "Arabic"),
+    (0x780, "Thaana"), (0x7C0, "Nko"), (0x800, ""), (0x8A0, "Arabic"), (0x900, "Devanagari"), (0x980, "Bengali"),
+    (0xA00, "Gurmukhi"), (0xA80, "Gujarati"), (0xB00, "Oriya"), (0xB80, "Tamil"), (0xC00, "Telugu"), (0xC80, "Kannada"),
+    (0xD00, "Malayalam"), (0xD80, "Sinhala"), (0xE00, "Thai"), (0xE80, "Lao"), (0xF00, "Tibetan"), (0x1000, "Myanmar"),
+    (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x13A0, "Cherokee"), (0x1400, "Canadian"), (0x1680, ""),
+    (0x1780, "Khmer"), (0x1800, "Mongolian"), (0x18B0, ""), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""),
+    (0x3040, "Kana"), (0x3100, ""), (0x3400, "Han"), (0x4DC0, ""), (0x4E00, "Han"), (0xA000, ""), (0xAC00, "Hangul"), (0xD7B0, ""),
 ]
 _STARTS = np.array([start for start, _ in SCRIPTS])
 _NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
+#: Whether each code point is a letter, in whatever script.
+_LETTER = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
 #: Words whose scores a task holds at a time, unless one text has more.
@@ -59,7 +64,7 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     script = _SCRIPT[np.searchsorted(_STARTS, codes, "right") - 1]
     begins = last - lengths + 1
     return (np.concatenate(buckets), np.concatenate(owners), np.maximum.reduceat(script, begins),
-            np.add.reduceat((script > 0).astype(np.int64), begins))
+            np.add.reduceat(_LETTER[codes].astype(np.int64), begins))
 
 
 def train(documents: DataFrame, most_documents: int = 1000) -> LanguageModel:

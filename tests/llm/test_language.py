@@ -27,6 +27,20 @@ def test_held_out_texts_and_mixed_spans(spark):
     assert [r.lang_pred == "und" for r in found[6:]] == [not any(map(str.isalpha, t or "")) for t in ODD_TEXTS]
 
 
+def test_languages_of_every_script(spark):
+    # Khmer and Georgian have a script of their own in the table; Yi and Vai letters are in none of its ranges.
+    starts = {"aa": 0x61, "ka": 0x10D0, "km": 0x1780, "pa": 0xA15, "ii": 0xA000, "vai": 0xA500}
+
+    def written(lang, seed):
+        rng = random.Random(f"{lang}{seed}")
+        return " ".join("".join(chr(starts[lang] + rng.randrange(16)) for _ in range(rng.randint(2, 7))) for _ in range(40))
+
+    model = language.train(spark.createDataFrame([(i, written(lang, i), lang, "s", 0) for i, lang in enumerate(list(starts) * 5)], SCHEMA))
+    asked = spark.createDataFrame([(i, written(lang, 99), None, "s", 0) for i, lang in enumerate(starts)], SCHEMA)
+    found = sorted(language.identify(asked, model).collect(), key=lambda r: r.doc_id)
+    assert [(r.lang_pred, r.score) for r in found] == [(lang, 1.0) for lang in starts]
+
+
 def test_best_paths_equal_brute_force():
     rng = np.random.default_rng(1)
     lengths = np.array([3, 0, 5, 1, 4])
