@@ -43,7 +43,6 @@ CUES = {
     "phone": r"(?i)phone|call|tel|mobile|fax",
     "secret": r"(?i)(?:token|key|secret|passw\w*|credential\w*)\W*$",
 }
-SHORTEST = 12
 LABELERS = ("format", "gazetteer", "cue", "border")
 _MATCHES = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 _MARK, _OTHER = "\x01", "\x02"
@@ -89,10 +88,7 @@ def _format_check(kind: str, value: Column) -> Column:
 
 
 def candidate_spans(documents: DataFrame) -> DataFrame:
-    """Per document ``doc_id`` and ``spans``: pattern matches with their votes (1 for, 0 against, -1 none).
-
-    Matches that fail their format check and are shorter than ``SHORTEST`` are plain numbers and left out.
-    """
+    """Per document ``doc_id`` and ``spans``: all pattern matches with their votes (1 for, 0 against, -1 none)."""
     text = F.translate(F.coalesce("text", F.lit("")), _MARK, _OTHER)
 
     def judged(number: int, kind: str):
@@ -109,8 +105,7 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
         return votes
 
     spans = [F.transform(_matches(text, pattern), judged(i, kind)) for i, (kind, pattern) in enumerate(PATTERNS.items())]
-    likely = F.filter(F.concat(*spans), lambda s: (s["format"] == 1) | (s["end"] - s["start"] >= SHORTEST))
-    return documents.select("doc_id", F.array_sort(likely).alias("spans"))
+    return documents.select("doc_id", F.array_sort(F.concat(*spans)).alias("spans"))
 
 
 def labeler_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -180,8 +175,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """Per document ``doc_id`` and ``spans array<struct<start, kind, end, base>>`` in the order of the text.
 
     Places are in code points, ends exclusive; ``kind`` is a name of ``PATTERNS``.  ``base`` spans
-    match a pattern of ``BASE`` and pass its format check; the others are the classifier's.  A null
-    text has no spans.  Rows are treated one by one; other columns are ignored.
+    match a pattern of ``BASE`` and pass its format check; the others are the classifier's,
+    which adds none inside a longer span, such as the last digits of a phone number.  A null text has no spans.  Rows are treated one by one; other columns are ignored.
     """
     candidates = settled(candidate_spans(documents))
     weights = span_classifier(candidates)
@@ -189,8 +184,10 @@ def personal_data(documents: DataFrame) -> DataFrame:
     weight = lambda feature: F.coalesce(F.element_at(table, feature), F.lit(0.0))
     is_base = lambda s: (s["kind"] < len(BASE)) & (s["format"] == 1)
     likely = lambda s: sum((weight(f) for f in _features(s)), weight(F.concat(s["kind"].cast("string"), F.lit(":all")))) > 0
-    found = F.filter("spans", lambda s: is_base(s) | likely(s))
+    found = candidates.select("doc_id", F.filter("spans", lambda s: is_base(s) | likely(s)).alias("found"))
+    inside = lambda s: F.exists("found", lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"]) & (s["end"] - s["start"] < c["end"] - c["start"]))
+    outer = F.filter("found", lambda s: is_base(s) | ~inside(s))
     names = F.array(*map(F.lit, PATTERNS))
-    return candidates.select("doc_id", F.transform(found, lambda s: F.struct(
+    return found.select("doc_id", F.transform(outer, lambda s: F.struct(
         s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end"), is_base(s).alias("base"))).alias("spans"))
 

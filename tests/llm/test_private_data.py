@@ -46,5 +46,14 @@ def test_secrets_are_found_without_labels(spark):
     assert all([s.kind for s in rows[i]] == ["secret"] for i in range(40)) and not any(rows[i] for i in range(40, 80))
 
 
+def test_short_numbers_are_judged_too(spark):
+    # The phone numbers are made up for the test.
+    short = private_data.candidate_spans(documents(spark, ["call +298 201234 today"])).first().spans
+    assert [(s.start, s.end, s.format, s.cue) for s in short if s.kind == list(PLAIN).index("phone")] == [(5, 16, 0, 1)]
+    texts = [f"words +1 (377) 555-0{i} words" for i in range(200, 260)] + ["plain words only"] * 20
+    rows = private_data.personal_data(documents(spark, texts)).collect()
+    assert all([s.kind for s in r.spans] == ["phone"] * (r.doc_id < 60) for r in rows)
+
+
 def test_empty_table(spark):
     assert private_data.personal_data(documents(spark, ["x"]).limit(0)).count() == 0
