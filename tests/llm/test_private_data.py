@@ -55,5 +55,14 @@ def test_short_numbers_are_judged_too(spark):
     assert all([s.kind for s in r.spans] == ["phone"] * (r.doc_id < 60) for r in rows)
 
 
+def test_access_key_ids_are_found(spark):
+    # Made-up key ids of 20 characters.
+    rng = random.Random(6)
+    key = lambda: "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOP234567") for _ in range(15)) + "7"
+    texts = [f'some words key = "{key()}" and more' for _ in range(40)] + ["plain words only"] * 40
+    rows = {r.doc_id: r.spans for r in private_data.personal_data(documents(spark, texts)).collect()}
+    assert all("secret" in [s.kind for s in rows[i]] for i in range(40)) and not any(rows[i] for i in range(40, 80))
+
+
 def test_empty_table(spark):
     assert private_data.personal_data(documents(spark, ["x"]).limit(0)).count() == 0
