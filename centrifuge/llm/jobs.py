@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from centrifuge.llm import language, main_text, mixing, neighbours, private_data, quality, repeated_lines, simhash, tokens, web_archive
+from centrifuge.llm import (language, main_text, mixing, neighbours, packing, private_data, quality, repeated_lines, simhash, tokens,
+                            vector_codes, web_archive)
 from centrifuge.session import fresh_output_dir
 
 
@@ -86,3 +87,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = main_text.extract_main_text(_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of sixteen parts in hex, with what the code loses for it and for its label."""
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    codes, books = vector_codes.compress_vectors(rows)
+    return codes.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document goes when all are packed into sequences of 2048 tokens."""
+    return packing.packed_pieces(_table(spark, folder, "documents"))
