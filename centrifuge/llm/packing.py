@@ -11,12 +11,14 @@ says where a document goes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -25,7 +27,11 @@ from centrifuge.llm.tokens import default_tokenizer
 
 #: Pieces of text whose tokens a task remembers before it starts anew, and bytes of text that it encodes at a time.
 REMEMBERED_PIECES = 1 << 19
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 23
+#: A piece of UTF-8 text that is one word of the letters A to Z and À to ÿ, with or without a mark behind it.
+#: Tokens that end a word have the ending below.
+PLAIN = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([.,;:!?]?)")
+WORD_END = "</w>"
 
 
 def _largest_fitting(left: np.ndarray) -> np.ndarray:
@@ -130,25 +136,62 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str]) -> DataFrame:
 
 
 class _Encoder:
-    """Encodes many texts with the ``tokenizers`` library, each distinct piece between white space once."""
+    """Encodes many texts with the ``tokenizers`` library, each distinct piece between white space once.
+
+    Most pieces are a plain word with or without a mark behind it.  Their new words are encoded
+    together and told apart by the tokens that end a word.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        names = self.library.get_vocab()
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[number for name, number in names.items() if name.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The token ids of each UTF-8 text as unsigned 32-bit integers."""
+        self.words = {b"": b""}
+
+    def _learn_words(self, words: list[bytes]) -> None:
+        groups = [words[start:start + 100] for start in range(0, len(words), 100)]
+        texts = [b" ".join(group).decode() for group in groups]
+        for group, encoding in zip(groups, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            blob = ids.tobytes()
+            self.words.update((word, blob[a:b]) for word, a, b in zip(group, [0, *ends], ends))
+
+    def _learn(self, pieces: list[bytes]) -> None:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        found = self.library.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        for piece, encoding in zip(new, found):
-            self.known[piece] = array("I", encoding.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            self.words = {b"": b""}
+        new = [piece for piece in pieces if piece not in self.known]
+        plain = [match.groups() for match in map(PLAIN.fullmatch, new) if match]
+        self._learn_words(list({part for both in plain for part in both}.difference(self.words)))
+        self.known.update((word + mark, self.words[word] + self.words[mark]) for word, mark in plain)
+        others = [piece for piece in new if piece not in self.known]
+        found = self.library.encode_batch_fast([piece.decode() for piece in others], add_special_tokens=False)
+        self.known.update((piece, array("I", encoding.ids).tobytes()) for piece, encoding in zip(others, found))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The token ids of each text as unsigned 32-bit integers.
+
+        Arrow finds the distinct pieces, and their ids are laid out in the order of the texts.
+        """
+        split = pc.ascii_split_whitespace(texts)
+        pieces = split.flatten().dictionary_encode()
+        distinct = pieces.dictionary.cast(pa.binary()).to_pylist()
+        self._learn(distinct)
+        found = [self.known[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        place = pieces.indices.to_numpy()
+        size = sizes[place]
+        ends = np.append(0, np.cumsum(size))
+        index = np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], size) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), np.uint32)[index]
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 def token_pieces(documents: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0,
@@ -156,8 +199,8 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, tokenizer: str | No
     """The documents as token ids, each closed by ``end_id``, in pieces of at most ``capacity`` ids.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``tokens``.  Only longer
-    documents are cut.  ``tokenizer`` is the path of a vocabulary that drops white space; every
-    executor must be able to read it.  A null text counts as empty and gives ``end_id`` alone.
+    documents are cut.  ``tokenizer`` is the path of a vocabulary with word ends that drops white
+    space; every executor must be able to read it.  A null text counts as empty and gives ``end_id`` alone.
     Other columns are ignored.
     """
     path, end, step = tokenizer or default_tokenizer(), array("I", [end_id]).tobytes(), 4 * capacity
@@ -166,12 +209,12 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, tokenizer: str | No
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(path)
         for batch in batches:
-            texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
-            group = np.cumsum([len(text) for text in texts]) // BYTES_AT_ONCE
+            texts = batch["text"].fill_null("")
+            group = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
             for first, last in zip(cuts, cuts[1:]):
                 rows = []
-                for place, ids in enumerate(encoder.encode(texts[first:last]), first):
+                for place, ids in enumerate(encoder.encode(texts.slice(first, last - first)), first):
                     ids += end
                     for at in range(0, len(ids), step):
                         part = ids[at:at + step]
