@@ -61,6 +61,7 @@ class _PageReader(HTMLParser):
     elements: list[Element] = field(default_factory=lambda: [Element(-1, "", frozenset(), False)])
     pieces: list[tuple[int, list[str]]] = field(default_factory=lambda: [(0, [])])
     open_: list[int] = field(default_factory=lambda: [0])
+    depths: dict[str, list[int]] = field(default_factory=lambda: defaultdict(list))
     links: int = 0
 
     def __post_init__(self):
@@ -86,6 +87,7 @@ class _PageReader(HTMLParser):
             parent = self.elements[self.open_[-1]]
             names = _names(values.get("class"), values.get("id"), values.get("role")) if attrs else frozenset()
             label = 1 if "data-main" in values else 0 if "data-skip" in values else parent.label
+            self.depths[tag].append(len(self.open_))
             self.open_.append(len(self.elements))
             self.elements.append(Element(self.open_[-2], tag, names, parent.hidden or tag in HIDDEN, label=label))
         self._new_piece()
@@ -111,14 +113,14 @@ class _PageReader(HTMLParser):
             element.linked += count if self.links else 0
 
     def _close(self, tags, within):
-        for depth in range(len(self.open_) - 1, 0, -1):
-            tag = self.elements[self.open_[depth]].tag
-            if tag in tags:
-                del self.open_[depth:]
-                self.links = 0
-                return
-            if tag in within:
-                return
+        """End the innermost open element of ``tags`` and all inside it, unless one of ``within`` lies between."""
+        deepest = lambda names: max((self.depths[name][-1] for name in names if self.depths[name]), default=0)
+        depth = deepest(tags)
+        if depth and depth >= deepest(within):
+            for element in self.open_[depth:]:
+                self.depths[self.elements[element].tag].pop()
+            del self.open_[depth:]
+            self.links = 0
 
     def _new_piece(self):
         self.pieces.append((self.open_[-1], []))
@@ -129,6 +131,8 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, list[str]]]]:
     reader = _PageReader()
     reader.feed(html)
     reader.close()
+    reader.elements[0].tag = "page" if len(reader.elements) > 1 else "text"
+    reader.elements[0].label = int(all(element.label for element in reader.elements[1:] if element.parent == 0))
     for element in reversed(reader.elements[1:]):
         reader.elements[element.parent].words += element.words
         reader.elements[element.parent].linked += element.linked
@@ -178,15 +182,19 @@ class PageModel:
 
 
 def train(pages: list[str]) -> PageModel:
-    """Count evidence and parent-child pairs in pages labelled with ``data-main`` and ``data-skip``."""
+    """Count evidence and parent-child pairs in pages labelled with ``data-main`` and ``data-skip``.
+
+    A page is article itself if all outermost elements are, or if it has none.
+    """
     seen = defaultdict(lambda: [0.5, 0.5])
     total, roots = [1.0, 1.0], [1.0, 1.0]
     edges = [[[1.0, 1.0], [1.0, 1.0]] for _ in range(2)]
     for page in pages:
         elements, _ = read_page(page)
         roots[elements[0].label] += 1
-        for element in elements[1:]:
-            edges[_is_marked(element)][elements[element.parent].label][element.label] += 1
+        for element in elements:
+            if element.parent >= 0:
+                edges[_is_marked(element)][elements[element.parent].label][element.label] += 1
             total[element.label] += 1
             for item in _evidence(element):
                 seen[item][element.label] += 1

@@ -40,6 +40,13 @@ LAYOUTS = (
     f'<body><header><h1>{{s}}</h1><p>{{p}}</p><div>{{s}}</div></header><div class="page"><main data-main="1"><p>{{p}}</p><p>{{p}}</p></main></div>'
     f'<footer><div>{{p}}</div></footer></body>',
     '<body data-main="1"><h1>{s}</h1><p>{p}</p><p>{p}</p><p>{s}</p></body>',
+    '<html data-main="1"><head><title>{s}</title></head><body><p>{p}</p></body></html>',
+    '<html data-main="1"><body><h1>{s}</h1><div>{p}</div></body></html>',
+    '<html data-main="1"><body>{p}</body></html>',
+    '<p data-main="1">{p}</p><p data-main="1">{p}</p>',
+    '{p}',
+    '{s}',
+    f'<html><body><article data-main="1"><p>{{p}}</p><p>{{p}}</p></article><div id="disqus_thread"><p>{{p}}</p></div></body></html>',
     f'<body><article data-main="1"><header data-skip="1"><p>{{s}}</p></header><h1>{{s}}</h1><p>{{p}}</p><section><h2>{{s}}</h2><p>{{p}}</p></section>'
     f'<footer data-skip="1"><p>{{s}}</p></footer><section class="comments" data-skip="1">{_COMMENTS}</section></article><nav>{_MENU}</nav></body>',
 )

@@ -1,3 +1,5 @@
+import time
+
 from centrifuge.llm import main_text
 from centrifuge.llm.page_layouts import labelled_pages
 
@@ -42,3 +44,21 @@ def test_pages_of_many_kinds(spark):
     assert found[:3] == [f"Tom & Ann {STORY} more bold {STORY}", f"{STORY} spaced out", STORY]
     assert found[3:5] == ["", ""] and found[6:] == ["", ""]
     assert main_text.extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_simple_pages_keep_their_text():
+    model = main_text.train(labelled_pages())
+    pages = {f"<html><body><p>{STORY}</p></body></html>": STORY, f"<p>{STORY}</p><p>{STORY}</p>": f"{STORY} {STORY}",
+             f"<html><body>{STORY}</body></html>": STORY, STORY: STORY, "Two words": "Two words",
+             f"<html><body><article><p>{STORY}</p></article><div id='disqus_thread'><p>{STORY}</p></div></body></html>": STORY}
+    assert {page: main_text.main_text(page, model) for page in pages} == pages
+
+
+def test_deep_pages_take_linear_time():
+    model = main_text.train(labelled_pages())
+    started = time.process_time()
+    for before in ("", "<p><table>", "<ul><li><table>"):
+        page = before + "<div>" * 200_000 + STORY + "</div>" * 200_000
+        assert main_text.read_page(page)[0][-1].words == len(STORY.split())
+        main_text.main_text(page, model)
+    assert time.process_time() - started < 90
