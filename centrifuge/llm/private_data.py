@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -44,26 +45,67 @@ CUES = {
     "secret": r"(?i)(?:token|key|secret|passw\w*|credential\w*)\W*$",
 }
 LABELERS = ("format", "gazetteer", "cue", "border")
-_MATCHES = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
+#: Numbers that one fold goes over.
+STRETCH = 256
 _MARK, _OTHER = "\x01", "\x02"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array of positive numbers, where ``add`` puts two totals together.
+
+    A fold copies its result at every step, so short stretches are folded, then their totals.
+    """
+    def fold(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0).cast("bigint")), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+
+    def joined(parts: Column) -> Column:
+        return _with(fold(F.transform(parts, lambda part: F.element_at(part, -1))), lambda before: F.flatten(F.transform(
+            parts, lambda part, i: F.transform(F.slice(part, 2, STRETCH), lambda x: add(F.get(before, i), x)))))
+
+    def stretches(numbers: Column) -> Column:
+        last = F.greatest(F.size(numbers), F.lit(1)) - 1
+        stretch = lambda at: F.transform(F.sequence(at, F.least(at + STRETCH - 1, last)), lambda i: F.get(numbers, i))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(STRETCH)), lambda at: fold(stretch(at)))
+
+    return _with(values, lambda numbers: _with(stretches(numbers), joined))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their places in code points and up to 24 characters before them.
 
     Marks around the matches cut the text into pieces that are outside and inside of a match in turn.
     """
-    pieces = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
-    empty = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
-                     F.array().cast(_MATCHES).alias("found"))
+    def found(pieces: Column, ends: Column) -> Column:
+        count = F.floor(F.size(pieces) / 2).cast("int")
+        return F.transform(F.slice(F.sequence(F.lit(0), count), F.lit(2), count), lambda i: F.struct(
+            F.get(ends, 2 * i - 2).alias("start"), F.get(ends, 2 * i - 1).alias("end"), F.get(pieces, 2 * i - 1).alias("value"),
+            F.substring(F.get(pieces, 2 * i - 2), -24, 24).alias("before")))
+
+    lengths = lambda pieces: F.transform(pieces, lambda piece: F.length(piece).cast("bigint"))
+    return _with(F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1), lambda pieces: _with(
+        _running(lengths(pieces), lambda total, x: total + x), lambda ends: found(pieces, ends)))
 
-    def step(done: Column, piece: Column) -> Column:
-        end = done["at"] + F.length(piece)
-        match = F.struct(done["at"].alias("start"), end.alias("end"), piece.alias("value"), done["before"].alias("before"))
-        return F.struct(end.alias("at"), (~done["inside"]).alias("inside"), F.substring(piece, -24, 24).alias("before"),
-                        F.when(done["inside"], F.concat(done["found"], F.array(match))).otherwise(done["found"]).alias("found"))
 
-    return F.aggregate(pieces, empty, step, lambda done: done["found"])
+def _outermost(spans: Column) -> Column:
+    """The spans that are certain or lie inside no longer span, in the order of the text.
+
+    Spans come by start, longer ones first.  A reach orders them by end, then by length, so one lies
+    inside another if the largest reach so far exceeds its own.
+    """
+    reach = lambda s: F.shiftleft(s["end"], 31) - s["start"]
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("shorter"), *(s[name].alias(name) for name in ("kind", "end", "base")))))
+
+    def kept(spans: Column, farthest: Column) -> Column:
+        return F.transform(F.filter(spans, lambda s, i: s["base"] | (F.get(farthest, i) <= reach(s))),
+                           lambda s: F.struct(*(s[name].alias(name) for name in ("start", "kind", "end", "base"))))
+
+    return F.array_sort(_with(ordered, lambda spans: _with(_running(F.transform(spans, reach), F.greatest), lambda farthest: kept(spans, farthest))))
 
 
 def _luhn(digits: Column) -> Column:
@@ -176,7 +218,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     Places are in code points, ends exclusive; ``kind`` is a name of ``PATTERNS``.  ``base`` spans
     match a pattern of ``BASE`` and pass its format check; the others are the classifier's,
-    which adds none inside a longer span, such as the last digits of a phone number.  A null text has no spans.  Rows are treated one by one; other columns are ignored.
+    which adds none inside a longer span, such as the last digits of a phone number.  A null text
+    has no spans.  Rows are treated one by one; other columns are ignored.
     """
     candidates = settled(candidate_spans(documents))
     weights = span_classifier(candidates)
@@ -184,10 +227,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     weight = lambda feature: F.coalesce(F.element_at(table, feature), F.lit(0.0))
     is_base = lambda s: (s["kind"] < len(BASE)) & (s["format"] == 1)
     likely = lambda s: sum((weight(f) for f in _features(s)), weight(F.concat(s["kind"].cast("string"), F.lit(":all")))) > 0
-    found = candidates.select("doc_id", F.filter("spans", lambda s: is_base(s) | likely(s)).alias("found"))
-    inside = lambda s: F.exists("found", lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"]) & (s["end"] - s["start"] < c["end"] - c["start"]))
-    outer = F.filter("found", lambda s: is_base(s) | ~inside(s))
+    found = F.filter("spans", lambda s: is_base(s) | likely(s))
+    judged = F.transform(found, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "kind", "end")), is_base(s).alias("base")))
     names = F.array(*map(F.lit, PATTERNS))
-    return found.select("doc_id", F.transform(outer, lambda s: F.struct(
-        s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end"), is_base(s).alias("base"))).alias("spans"))
-
+    return candidates.select("doc_id", F.transform(_outermost(judged), lambda s: F.struct(
+        s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end"), s["base"].alias("base"))).alias("spans"))

@@ -1,5 +1,8 @@
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from centrifuge.llm import private_data
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -66,3 +69,25 @@ def test_access_key_ids_are_found(spark):
 
 def test_empty_table(spark):
     assert private_data.personal_data(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_texts_full_of_numbers_take_linear_time(spark):
+    # Made-up numbers, some with a valid check digit.
+    rng = random.Random(8)
+    text = " x ".join(str(rng.randrange(10 ** rng.choice((3, 5, 16)))) for _ in range(200_000))
+    started = time.monotonic()
+    row = private_data.personal_data(documents(spark, [text, "1 x 2"])).where("doc_id = 0").first()
+    assert time.monotonic() - started < 90
+    assert [(s.start, s.kind, s.end) for s in row.spans if s.base] == plain_spans(text)
+
+
+def test_spans_inside_longer_ones_go(spark):
+    rng = random.Random(4)
+    for _ in range(5):
+        spans = sorted({(start, rng.randrange(5), start + rng.randint(1, 9)): rng.random() < 0.2
+                        for start in (rng.randrange(40) for _ in range(30))}.items())
+        spans = [(*span, base) for span, base in spans]
+        inside = lambda s: any(c[0] <= s[0] and s[2] <= c[2] and c[2] - c[0] > s[2] - s[0] for c in spans)
+        frame = spark.createDataFrame([(spans,)], "spans array<struct<start: bigint, kind: int, end: bigint, base: boolean>>")
+        found = frame.select(private_data._outermost(F.col("spans")).alias("s")).first().s
+        assert list(map(tuple, found)) == [s for s in spans if s[3] or not inside(s)]
