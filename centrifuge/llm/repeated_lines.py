@@ -110,8 +110,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents without runs of lines that stand earlier in the corpus, plus ``removed_lines``.
 
-    Texts that lose nothing stay as they are; in the others the kept lines are joined by
-    single line breaks.  A text may end up empty.  Null texts stay null; ``n_chars``,
+    Texts that lose nothing stay as they are; in the others every kept line keeps the line break
+    and the blank lines after it.  A text may end up empty.  Null texts stay null; ``n_chars``,
     where present, is counted anew for changed texts.  Other columns are untouched.
     """
     gone = repeated_lines(documents, min_words)
@@ -123,7 +123,9 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     joined = documents.withColumn("__hash", F.xxhash64("text")).join(
         flags, (F.col("doc_id") == F.col("__id")) & (F.col("__hash") == F.col("__version")), "left")
     flag = lambda i: F.coalesce(F.get("__flags", i), F.lit("0"))
-    kept = F.array_join(F.filter(F.split("text", BREAK), lambda line, i: flag(i) == "0"), "\n")
+    lines = F.zip_with(F.split("text", BREAK), F.regexp_extract_all("text", F.lit(BREAK), F.lit(0)),
+                       lambda line, end: F.concat(line, F.coalesce(end, F.lit(""))))
+    kept = F.array_join(F.filter(lines, lambda line, i: flag(i) == "0"), "")
     changed = F.col("__removed").isNotNull()
     out = joined.withColumn("text", F.when(changed, kept).otherwise(F.col("text")))
     if "n_chars" in documents.columns:

@@ -33,7 +33,7 @@ def test_later_copies_go_and_clean_texts_stay(spark):
     texts = ["Own start.\n" + passage + "\nOwn end.", "Other\n\n" + passage + "\nmore", "short\nline", "short\nline", passage, *ODD_TEXTS]
     docs = documents(spark, texts).selectExpr("*", "1 as version", "'x' as line_no")
     rows = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs.union(docs.limit(2))).collect()}
-    assert rows[0].text == texts[0] and rows[1].text == "Other\nmore" and rows[1].n_chars == 10
+    assert rows[0].text == texts[0] and rows[1].text == "Other\n\nmore" and rows[1].n_chars == 11
     assert [rows[i].text for i in (2, 3, 4)] == ["short\nline", "short\nline", ""] and rows[4].removed_lines == 3
     assert rows[5].text is None and rows[5 + len(ODD_TEXTS) - 1].text == ""
     assert repeated_lines.drop_repeated_lines(docs.limit(0)).count() == 0
