@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrifuge.functions.numbers import is_finite
 from centrifuge.functions.text import format_double
 from centrifuge.operators.assignment import assign_nearest
-from centrifuge.plans.lloyd import fit
+from centrifuge.plans.group_fits import assign_to_models, fit_groups
+from centrifuge.plans.lloyd import FitSpec, fit
 from centrifuge.session import fresh_output_dir
 from centrifuge.sources.landed import read_labeled_points
 from centrifuge.sources.tables import LINEITEM_MEASURES, LINEITEM_ORDER, lineitem_points, part_points, table
@@ -88,3 +90,21 @@ def segment_customers(spark: SparkSession, base: str, k: int = 5, max_iter: int
         return labelled
     finally:
         rows.unpersist()
+
+
+def order_levels_by_customer(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Small, medium and large orders by each customer's own standards, for customers with at least ``k`` orders.
+
+    Every customer's prices are clustered separately.  ``typical_price`` is the centroid nearest to an
+    order and ``level`` its rank, from 1, among the customer's centroids that have orders.  Orders
+    without a customer or a finite price do not count.
+    """
+    price = F.col("o_totalprice").cast("double")
+    orders = table(spark, base, "orders").where(F.col("o_custkey").isNotNull() & is_finite(price)).select(
+        "o_orderkey", "o_custkey", F.array(price).alias("features"))
+    models = fit_groups(orders, FitSpec(k=k), group_col="o_custkey", id_col="o_orderkey")
+    centroid_price = lambda c: F.get(c["centroid"], F.lit(0))
+    labelled = assign_to_models(orders, models, "o_custkey").where("cluster_id is not null").withColumn(
+        "typical_price", centroid_price(F.get(F.filter("clusters", lambda c: c["cluster_id"] == F.col("cluster_id")), F.lit(0))))
+    level = F.size(F.filter("clusters", lambda c: (c["size"] > 0) & (centroid_price(c) <= F.col("typical_price"))))
+    return labelled.select("o_orderkey", "o_custkey", level.alias("level"), "typical_price")

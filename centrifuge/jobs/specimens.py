@@ -15,6 +15,7 @@ from centrifuge.functions.numbers import trim_ws
 from centrifuge.operators.assignment import assign_nearest, nearest_struct
 from centrifuge.operators.features import scatter_table
 from centrifuge.operators.silhouette import cluster_moments, silhouette
+from centrifuge.plans.group_fits import fit_groups
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many
 from centrifuge.session import fresh_output_dir
 from centrifuge.sources.tables import SPECIMEN_MEASURES, specimen_vectors, table
@@ -149,17 +150,6 @@ def holdout_accuracy_by_species(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_per_site_specimens(spark: SparkSession, base: str, k: int = 3, max_iter: int = 30) -> DataFrame:
-    """A separate three-cluster fit per site, all sites sharing each pass over the points."""
-    pts = points(spark, base)
-    sites = [r["site"] for r in pts.select("site").distinct().collect()]
-    specs = [FitSpec(k=k, max_iter=max_iter, group=s) for s in sites]
-    results = fit_many(pts, specs, id_col=ID, group_col="site", skip_small_groups=True)
-    rows = []
-    for site, r in zip(sites, results):
-        if r is None:
-            continue
-        for i, c, size in zip(r.ids, r.centroids, r.sizes):
-            rows.append((site, int(i), [float(v) for v in c], int(size), int(r.iterations), bool(r.converged)))
-    return spark.createDataFrame(
-        rows, "site string, cluster_id int, centroid array<double>, size bigint, iterations int, converged boolean")
-
+    """A separate three-cluster fit for every site with at least ``k`` specimens."""
+    models = fit_groups(points(spark, base), FitSpec(k=k, max_iter=max_iter), group_col="site", id_col=ID)
+    return models.select("*", F.inline("clusters")).select("site", "cluster_id", "centroid", "size", "iterations", "converged")

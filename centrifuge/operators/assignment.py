@@ -74,34 +74,6 @@ def assign_nearest(points: DataFrame, centroids, features_col: str = "features",
             .drop("_nearest"))
 
 
-def assign_by_group(points: DataFrame, models: dict, group_col: str, features_col: str = "features") -> DataFrame:
-    """Add ``cluster_id``: the nearest centroid of the model of the point's own group, null where it has none.
-
-    ``models`` maps groups to centroids; groups may differ in width.
-    """
-    fitted = {}
-    for group, centroids in models.items():
-        pairs = centroid_list(centroids)
-        fitted[group] = np.array([i for i, _ in pairs]), np.array([c for _, c in pairs], dtype=np.float64)
-
-    def label(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        found = np.full(len(vectors), -1)
-        encoded = groups.dictionary_encode()
-        codes = encoded.indices.fill_null(-1).to_numpy(zero_copy_only=False)
-        order = np.argsort(codes, kind="stable")
-        keys = encoded.dictionary.to_pylist()
-        bounds = np.searchsorted(codes[order], np.arange(len(keys) + 1))
-        for key, start, end in zip(keys, bounds, bounds[1:]):
-            if key in fitted:
-                ids, rows = fitted[key]
-                members = order[start:end]
-                found[members] = ids[nearest(point_matrix(vectors.take(pa.array(members))), rows)[0]]
-        return pa.array(found, pa.int32(), mask=found < 0)
-
-    label.__annotations__ = {"vectors": pa.Array, "groups": pa.Array, "return": pa.Array}
-    return points.withColumn("cluster_id", F.arrow_udf(label, "int")(F.col(features_col), F.col(group_col)))
-
-
 def two_nearest(points: DataFrame, centroids, features_col: str = "features") -> DataFrame:
     """Add ``best_id, best, second_id, second``: the two closest centroids.
 

@@ -27,7 +27,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running centrifuge jobs")
     folder = tempfile.mkdtemp(prefix="centrifuge-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return sc.getCheckpointDir() or folder
 
 

@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Each stage takes what the one before it left, and its result is stored as Parquet in
-the shared checkpoint folder before the next one reads it.
+the shared checkpoint folder before the next one reads it.  Documents with a null or
+empty text fail the quality rules; empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from centrifuge.llm import mixing, quality, repeated_lines, simhash, tokens
 from centrifuge.session import fresh_output_dir
 
+#: Documents that lost passages need as many words as the quality rules ask for.
+FEWEST_WORDS = 50
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass every quality rule."""
@@ -18,9 +22,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete passages that stand in an earlier document, and documents of which nothing else is left."""
+    """Delete passages that stand in an earlier document, and documents of which only a fragment is left.
+
+    A fragment is too short to pass the quality rules.  Documents that lose nothing stay as they are.
+    """
     cleaned = repeated_lines.drop_repeated_lines(docs)
-    return cleaned.where("removed_lines = 0 or trim(text) != ''").select(*docs.columns)
+    whole = F.regexp_count("text", F.lit(mixing.WORD)) >= FEWEST_WORDS
+    return cleaned.where((F.col("removed_lines") == 0) | whole).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
