@@ -8,6 +8,8 @@ untouched, is the label.  Ordering by ``line_id`` is file order.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from centrifuge.sources.landed import (
     read_landed,
     typed_positional_table,
 )
+from centrifuge.sources.parts import complete_parts, strangers
 from centrifuge.sources.snapshots import snapshot_folder, write_centroids_tuples, write_local_centroids_tsv
 
 ID = "line_id"
@@ -152,15 +155,28 @@ def _quarantine_and_fit(spark: SparkSession, base: str, folder: str, spec: FitSp
 
 def text_fit_tuple_output(spark: SparkSession, base: str, k: int = 4, max_iter: int = 30,
                           out_dir: str | None = None) -> DataFrame:
-    """The capped program end to end: quarantine rejects, fit, write ``(id,[c1,...])`` text when converged."""
+    """The capped program end to end: quarantine rejects, fit, write ``(id,[c1,...])`` text when converged.
+
+    Each run adds a part to ``centroids`` and ``quarantine`` in ``out_dir``; ``latest_tuple_text`` reads the
+    newest, so a run replaces what the one before it wrote.  A folder that holds anything else is an error.
+    """
     out_dir = out_dir or fresh_output_dir(spark, "text-fit")
-    result = _quarantine_and_fit(spark, base, out_dir + "/quarantine", FitSpec(k=k, max_iter=max_iter))
+    others = strangers(spark, out_dir, ("centroids", "quarantine"))
+    if others:
+        raise ValueError(f"the output folder holds files of others: {others[0]}")
+    part = f"part={time.time_ns()}"
+    result = _quarantine_and_fit(spark, base, f"{out_dir}/quarantine/{part}", FitSpec(k=k, max_iter=max_iter))
     frame = result.centroids_frame(spark)
     if result.converged:
-        write_centroids_tuples(frame, out_dir + "/centroids", mode="error")
+        write_centroids_tuples(frame, f"{out_dir}/centroids/{part}", mode="error")
     return frame
 
 
+def latest_tuple_text(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The centroid lines that the last converged run of :func:`text_fit_tuple_output` wrote to ``out_dir``."""
+    return spark.read.text(complete_parts(spark, f"{out_dir}/centroids")[-1])
+
+
 def snapshot_fit_history(spark: SparkSession, base: str, k: int = 4, out: str | None = None) -> DataFrame:
     """The per-iteration program: no cap, each iteration written to ``<out>_m_<i>`` as it is produced."""
     root = fresh_output_dir(spark, "snapshot-fit")

@@ -191,16 +191,20 @@ def read_labeled_rejects(spark: SparkSession, path: str, n_fields: int | None =
     return keep_where(parsed, F.col("reason").isNotNull(), ["id", "value", "reason"])
 
 
-def read_unlabeled_points(spark: SparkSession, path: str, n_fields: int = UNLABELED_FIELDS) -> DataFrame:
-    """Scan space-separated unlabelled text: ``(id, features)`` for valid lines."""
-    parsed = classify_unlabeled(_ordered_text(spark, path), "value", n_fields)
+def read_unlabeled_points(spark: SparkSession, path: str, n_fields: int | None = None) -> DataFrame:
+    """Scan space-separated unlabelled text: ``(id, features)`` for valid lines.
+
+    Without ``n_fields``, lines have the number of fields that most of them have.
+    """
+    lines = _ordered_text(spark, path)
+    parsed = classify_unlabeled(lines, "value", n_fields or max(1, usual_field_count(lines, separator=" ")))
     return keep_where(parsed, F.col("features").isNotNull(), ["id", "features"])
 
 
 # --- headerless positional tables -------------------------------------------------------
 
 # Besides decimals, only these spellings make a column numeric.
-NUMERIC_TEXT_PATTERN = r"^[+-]?(NaN|Infinity)\z"
+NUMERIC_TEXT_PATTERN = r"(?i)^[+-]?(NaN|Infinity)\z"
 
 
 def positional_fields(lines: DataFrame, n_columns: int = LABELED_FIELDS, value_col: str = "value") -> DataFrame:
@@ -245,14 +249,21 @@ def typed_positional_table(table: DataFrame, types: dict[str, str]) -> DataFrame
     cols = []
     for c in table.columns:
         if types.get(c) == "double":
-            cols.append(trim_ws(F.col(c)).try_cast("double").alias(c))
+            text = trim_ws(F.col(c))
+            cols.append(F.coalesce(text.try_cast("double"), F.when(text.rlike("(?i)nan"), F.lit(float("nan")))).alias(c))
         else:
             cols.append(F.col(c))
     return table.select(*cols)
 
 
-def read_csv_table(spark: SparkSession, path: str, n_columns: int = LABELED_FIELDS) -> DataFrame:
-    """Scan headerless comma-separated text into positional columns with inferred types."""
-    fields = positional_fields(_ordered_text(spark, path).filter(~is_blank(F.col("value"))), n_columns)
+def read_csv_table(spark: SparkSession, path: str, n_columns: int | None = None) -> DataFrame:
+    """Scan headerless comma-separated text into positional columns with inferred types.
+
+    Without ``n_columns``, the table has as many columns as its longest line has fields.
+    """
+    lines = _ordered_text(spark, path).filter(~is_blank(F.col("value")))
+    if n_columns is None:
+        n_columns = lines.agg(F.max(F.size(F.split("value", ",", -1)))).first()[0] or 1
+    fields = positional_fields(lines, n_columns)
     types = {r["name"]: r["type"] for r in infer_positional_types(fields, n_columns).collect()}
     return typed_positional_table(fields, types)

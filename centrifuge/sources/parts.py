@@ -25,6 +25,15 @@ def complete_parts(spark: SparkSession, folders: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
+def strangers(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> list[str]:
+    """What ``folder`` holds besides parts of the named tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = lambda pattern: [status.getPath() for status in system.globStatus(path(pattern)) or []]
+    inside = [entry for table in tables for entry in listed(f"{folder}/{table}/*") if not entry.getName().startswith("part=")]
+    return [entry.toString() for entry in [*(e for e in listed(f"{folder}/*") if e.getName() not in tables), *inside]]
+
+
 def _read(spark: SparkSession, base: str, parts: list[str], schema: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)

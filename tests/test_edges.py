@@ -1,13 +1,15 @@
 """Bad points, text of any width, and jobs that are run again or find nothing to do."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from centrifuge.functions.numbers import is_decimal
-from centrifuge.jobs import embeddings, orders, runs
+from centrifuge.jobs import embeddings, landed_lines, orders, runs
 from centrifuge.operators.assignment import assign_nearest
 from centrifuge.plans.lloyd import FitSpec, fit, fit_many, fit_predict
 from centrifuge.sources import landed
@@ -63,8 +65,35 @@ def test_numbers_end_where_the_text_ends(spark):
 
 
 def test_inf_is_text_in_a_headerless_table(spark):
-    table = spark.createDataFrame([("NaN", "inf"), ("Infinity", "1")], "_c0 string, _c1 string")
-    assert [r["type"] for r in landed.infer_positional_types(table, 2).collect()] == ["double", "string"]
+    table = spark.createDataFrame([("nan", "inf"), ("-infinity", "1"), (" -NaN ", "1")], "_c0 string, _c1 string")
+    types = {r["name"]: r["type"] for r in landed.infer_positional_types(table, 2).collect()}
+    assert types == {"_c0": "double", "_c1": "string"}
+    assert [str(r["_c0"]) for r in landed.typed_positional_table(table, types).collect()] == ["nan", "-inf", "nan"]
+
+
+def test_files_of_any_width_load_completely(spark, tmp_path):
+    (tmp_path / "plain.txt").write_text("1 2 3 4\n5 6 7 8\n\n9 9\n")
+    (tmp_path / "wide.csv").write_text("1,2,3,4,5,6,a\n1,2\n")
+    points = landed.read_unlabeled_points(spark, str(tmp_path / "plain.txt")).orderBy("id").collect()
+    assert [r["features"] for r in points] == [[1.0, 2.0, 3.0, 4.0], [5.0, 6.0, 7.0, 8.0]]
+    table = landed.read_csv_table(spark, str(tmp_path / "wide.csv")).drop("id").collect()
+    assert list(map(tuple, table)) == [(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, "a"), (1.0, 2.0, None, None, None, None, None)]
+
+
+def test_a_second_run_replaces_the_first_and_strangers_stop_it(spark, tmp_path):
+    lines = [(i, "f", i, f"{i % 5},{i % 7},1,2,x", None) for i in range(40)]
+    spark.createDataFrame(lines, landed.LANDED_SCHEMA).write.parquet(str(tmp_path / "point_lines.parquet"))
+    out = tmp_path / "out"
+    for k in (3, 2):
+        landed_lines.text_fit_tuple_output(spark, str(tmp_path), k=k, out_dir=str(out))
+        assert landed_lines.latest_tuple_text(spark, str(out)).count() == k
+    for stranger in (out / "notes.txt", out / "centroids" / "old"):
+        stranger.write_text("mine")
+        files = sorted(map(str, out.rglob("*")))
+        with pytest.raises(ValueError, match=stranger.name):
+            landed_lines.text_fit_tuple_output(spark, str(tmp_path), k=2, out_dir=str(out))
+        assert sorted(map(str, out.rglob("*"))) == files
+        stranger.unlink()
 
 
 def test_resuming_does_not_depend_on_earlier_calls(spark, data_root, tmp_path):
@@ -105,3 +134,15 @@ def test_customer_features_and_segments(spark, tmp_path):
     found = {r.c_custkey: r for r in orders.segment_customers(spark, str(tmp_path), out=f"{tmp_path}/profile").collect()}
     assert sorted(found) == [1, 2, 4, 5, 6] and tuple(found[1])[2:] == (2, 150.0, 0, 0.5) and tuple(found[2])[2:] == (1, 10.0, 5, 0.0)
     assert sum(r.customers for r in spark.read.parquet(f"{tmp_path}/profile").collect()) == 5
+
+
+def test_a_local_session_needs_no_checkpoint_folder():
+    """In a process of its own, since the other tests' session has one."""
+    program = """
+from pyspark.sql import SparkSession
+from centrifuge.session import checkpoint_dir, fresh_output_dir
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+spark.range(3).write.parquet(fresh_output_dir(spark, "numbers"))
+assert checkpoint_dir(spark) == checkpoint_dir(spark) and spark.range(3).checkpoint().count() == 3
+"""
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=os.path.dirname(os.path.dirname(landed_lines.__file__)) + "/..")

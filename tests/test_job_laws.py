@@ -91,7 +91,7 @@ def test_text_program_writes(spark, small, tmp_path):
     frame = landed_lines.text_fit_tuple_output(spark, small, out_dir=str(tmp_path / "out"))
     rows = frame.collect()
     if rows[0]["converged"]:
-        text = "".join(p.read_text() for p in sorted((tmp_path / "out" / "centroids").glob("part-*")))
+        text = "".join(p.read_text() for p in sorted((tmp_path / "out" / "centroids").glob("part=*/part-*")))
         assert len(text.splitlines()) == 4 and text.startswith("(0,[")
     assert (tmp_path / "out" / "quarantine").exists()
     hist = landed_lines.snapshot_fit_history(spark, small, out=str(tmp_path / "model"))
