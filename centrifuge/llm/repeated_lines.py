@@ -107,8 +107,10 @@ def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return later.select(*TEXT, F.explode(F.sequence("begin", "end")).alias("line_no")).distinct()
 
 
-def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """The documents without runs of lines that stand earlier in the corpus, plus ``removed_lines``.
+def drop_repeated_lines(documents: DataFrame, min_words: int = 50, count: str = "removed_lines") -> DataFrame:
+    """The documents without runs of lines that stand earlier in the corpus, plus the number of lines each lost.
+
+    That number stands in the column ``count``, in place of one of that name in ``documents``.
 
     Texts that lose nothing stay as they are; in the others every kept line keeps the line break
     and the blank lines after it.  A text may end up empty.  Null texts stay null; ``n_chars``,
@@ -131,4 +133,4 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.select(*documents.columns, F.coalesce("__removed", F.lit(0)).alias("removed_lines"))
+    return out.select(*(name for name in documents.columns if name != count), F.coalesce("__removed", F.lit(0)).alias(count))

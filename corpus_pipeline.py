@@ -26,9 +26,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A fragment is too short to pass the quality rules.  Documents that lose nothing stay as they are.
     """
-    cleaned = repeated_lines.drop_repeated_lines(docs)
+    cleaned = repeated_lines.drop_repeated_lines(docs, count="__removed_lines")
     whole = F.regexp_count("text", F.lit(mixing.WORD)) >= FEWEST_WORDS
-    return cleaned.where((F.col("removed_lines") == 0) | whole).select(*docs.columns)
+    return cleaned.where((F.col("__removed_lines") == 0) | whole).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
