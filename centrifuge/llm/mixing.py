@@ -88,23 +88,32 @@ def packed(documents: DataFrame) -> DataFrame:
         "doc_id", "source", "size", (F.col("offset") + F.col("inside")).alias("start"))
 
 
-def draw_slots(targets: DataFrame, block: int, shard_blocks: int, seed: int) -> DataFrame:
+def draw_slots(targets: DataFrame, block: int, seed: int, range_shards: int = 4096) -> DataFrame:
     """Slots ``(source_no, shard, block_no, words)`` of a mix: the first ``words`` words of a block go to a shard.
 
     ``targets`` has ``source_no``, ``source_size``, ``target`` and ``shards``.  A
     source takes all its blocks once or more and the rest of its target in permuted
     order; its last slot is cut to the words still missing.  How many of its slots
-    each shard gets is one multinomial draw.
+    each shard gets is a multinomial draw, first among ranges of ``range_shards``
+    shards and then inside each range, so no task lists all shards of a source.
     """
-    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                passes, rest = divmod(round(row.target), max(row.source_size, 1))
-                blocks = -(-row.source_size // block)
-                slots = passes * blocks + -(-rest // block)
-                drawn = np.random.default_rng([seed, row.source_no]).multinomial(slots, np.full(row.shards, 1 / row.shards))
-                yield pd.DataFrame({"source_no": row.source_no, "source_size": row.source_size, "rest": rest, "passes": passes,
-                                    "shard": np.arange(row.shards), "first": np.cumsum(drawn) - drawn, "drawn": drawn})
+    goal, size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    blocks_of = lambda words: F.ceil(words / block)
+    whole = targets.withColumns({"passes": F.floor(goal / size), "rest": goal % size}).select(
+        "source_no", "source_size", "rest", "passes", F.lit(0).cast("bigint").alias("shard"), F.col("shards").cast("bigint").alias("shards"),
+        F.lit(0).cast("bigint").alias("first"), (F.col("passes") * blocks_of(F.col("source_size")) + blocks_of(F.col("rest"))).alias("drawn"))
+
+    def dealt(width: int):
+        """Deal the slots of every range of shards to parts of it that have ``width`` shards."""
+        def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for row in frame.itertuples():
+                    start = np.arange(0, row.shards, width)
+                    shards = np.minimum(width, row.shards - start)
+                    drawn = np.random.default_rng([seed, width, row.source_no, row.shard]).multinomial(row.drawn, shards / row.shards)
+                    yield pd.DataFrame({"source_no": row.source_no, "source_size": row.source_size, "rest": row.rest, "passes": row.passes,
+                                        "shard": row.shard + start, "shards": shards, "first": row.first + np.cumsum(drawn) - drawn, "drawn": drawn})
+        return deal
 
     def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -120,11 +129,10 @@ def draw_slots(targets: DataFrame, block: int, shard_blocks: int, seed: int) ->
                 words = np.where(turn < row.passes, block, np.clip(row.rest - place * block, 0, block))
                 yield pd.DataFrame({"source_no": row.source_no, "shard": row.shard, "block_no": chosen, "words": words})
 
-    drawn = targets.mapInPandas(counts, "source_no int, source_size bigint, rest bigint, passes bigint, shard bigint, "
-                                        "first bigint, drawn bigint")
     # A few bytes here become many slots, so the number of tasks is set and not left to the size of the rows.
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return drawn.repartition(tasks, "source_no", "shard").mapInPandas(
+    ranges = whole.mapInPandas(dealt(range_shards), whole.schema).repartition(tasks, "source_no", "shard")
+    return ranges.mapInPandas(dealt(1), whole.schema).repartition(tasks, "source_no", "shard").mapInPandas(
         slots, "source_no int, shard bigint, block_no bigint, words bigint")
 
 
@@ -151,7 +159,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     blocks = rows.where("size > 0").select(
         "source_no", "doc_id", "start", end.alias("end"),
         F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block_no"))
-    slots = draw_slots(targets.repartition(max(1, min(len(sources), 200))), block, shard_blocks, seed)
+    slots = draw_slots(targets.repartition(max(1, min(len(sources), 200))), block, seed)
     low = F.greatest("start", F.col("block_no") * block)
     high = F.least("end", F.col("block_no") * block + F.col("words"))
     pieces = blocks.join(slots.hint("merge"), ["source_no", "block_no"]).where(high > low).select(

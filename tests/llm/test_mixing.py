@@ -17,6 +17,17 @@ def test_permutation(size):
     assert sorted(moved) == list(range(size))
 
 
+def test_slots_cover_every_block_evenly(spark):
+    targets = spark.createDataFrame([(0, 1000, 1730.0, 10), (1, 64, 20.0, 10), (2, 0, 0.0, 10)],
+                                    "source_no int, source_size bigint, target double, shards int")
+    for range_shards in (3, 4096):
+        slots = mixing.draw_slots(targets, 10, 1, range_shards).toPandas()
+        assert slots.groupby("source_no")["words"].sum().to_dict() == {0: 1730, 1: 20}
+        assert slots["shard"].between(0, 9).all() and slots["shard"].nunique() == 10
+        times = slots[slots["source_no"] == 0].groupby("block_no").size()
+        assert len(times) == 100 and set(times) == {1, 2} and times.sum() == 173
+
+
 def test_sources_meet_their_targets(spark):
     texts = ODD_TEXTS + [prose(i, 40 + 37 * i) for i in range(60)]
     docs = documents(spark, texts, ("b", "a", None, "é"))
