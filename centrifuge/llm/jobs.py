@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_records(spark, archive).select(
         "page_id", F.octet_length(payload).cast("bigint").alias("payload_bytes"),
         web_archive.base32_sha1(payload).alias("payload_digest"), field("WARC-Type").alias("record_type"),
-        F.regexp_extract(field("WARC-Refers-To"), "([0-9]+)>", 1).cast("bigint").alias("refers_to"))
+        F.regexp_extract(field("WARC-Refers-To"), "(-?[0-9]+)>", 1).cast("bigint").alias("refers_to"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
