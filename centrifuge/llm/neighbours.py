@@ -191,7 +191,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, width: int = 96) -> DataF
     asked = unique.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("part"),
                                         "key", "check", "first_id", "vector")
     stream = indexed.union(asked).withColumn("length", F.size("vector"))
-    stream = stream.repartition("length", "shard").sortWithinPartitions("length", "shard", "part", "key")
+    # Small shards take long, so each gets a task of its own where hashes allow it.
+    stream = stream.repartition(4 * shards, "length", "shard").sortWithinPartitions("length", "shard", "part", "key")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, gathered, index = None, [], None
