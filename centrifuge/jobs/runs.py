@@ -9,7 +9,7 @@ pass shared by all of them.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -140,6 +140,30 @@ def _written_snapshots(spark: SparkSession, out: str) -> DataFrame | None:
     return parse_snapshot_text(lines.withColumn("iteration", it), ["iteration"])
 
 
+def _newest_snapshots(spark: SparkSession, base: str, outputs: dict[int, str]) -> dict[int, dict[int, dict[int, list[float]]]]:
+    """The two newest complete snapshots of each run over point_lines: {run: {iteration: {id: centroid}}}.
+
+    ``outputs`` names where each run's own new snapshots lie; these win over stored ones of the same iteration.
+    """
+    stored = run_snapshots(spark, base).filter(F.col("run_id").isin(list(outputs)))
+    found = stored.select(*SNAPSHOT_KEY, "cluster_id", "centroid", F.lit(0).alias("own"))
+    for run, out in outputs.items():
+        written = _written_snapshots(spark, out)
+        if written is not None:
+            found = found.unionByName(written.withColumns({"run_id": F.lit(run), "own": F.lit(1)}))
+    width = F.coalesce("dim", F.lit(INPUT_WIDTH["point_lines"]))
+    found = found.join(table(spark, base, "fit_runs").select("run_id", "k", width.alias("width")).distinct(), "run_id")
+    usable = (F.col("cluster_id").between(0, F.col("k") - 1) & (F.size("centroid") == F.col("width"))
+              & F.forall("centroid", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    whole = (found.groupBy(*SNAPSHOT_KEY, "own", "k").agg(F.count("*").alias("n"), F.bool_and(usable).alias("usable"))
+             .filter((F.col("n") == F.col("k")) & F.col("usable")).groupBy(*SNAPSHOT_KEY).agg(F.max("own").alias("own")))
+    newest = whole.withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("iteration")))).filter("place <= 2")
+    snapshots: dict[int, dict] = {}
+    for row in found.join(newest, [*SNAPSHOT_KEY, "own"]).collect():
+        snapshots.setdefault(row["run_id"], {}).setdefault(row["iteration"], {})[row["cluster_id"]] = row["centroid"]
+    return snapshots
+
+
 def _snapshot_writer(spark: SparkSession, writes: BackgroundWrites, resumed: list[tuple[str, int]]):
     """A callback that stores each new iteration of a fit, given every fit's ``(out, iteration resumed from)``."""
     def on_snapshot(index, snap):
@@ -166,7 +190,7 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
     out_root = out_root or fresh_output_dir(spark, "resumed-runs")
     runs = [r for r in validate_requests(table(spark, base, "fit_runs")).collect()
             if r["valid"] and r["input_table"] == "point_lines"]
-    stored = run_snapshots(spark, base).filter(F.col("run_id").isin([r["run_id"] for r in runs])).collect() if runs else []
+    snapshots = _newest_snapshots(spark, base, {r["run_id"]: resolve(out_root, r["out_path"]) for r in runs})
     pts = landed_lines.points(spark, base).persist()
     rows = []
     try:
@@ -174,10 +198,7 @@ def resume_fit_from_snapshot(spark: SparkSession, base: str, out_root: str | Non
         for r in runs:
             out = resolve(out_root, r["out_path"])
             k, dim = int(r["k"]), r["dim"] or INPUT_WIDTH["point_lines"]
-            snaps = _complete_snapshots([x for x in stored if x["run_id"] == r["run_id"]], k, dim)
-            written = _written_snapshots(spark, out)
-            if written is not None:
-                snaps.update(_complete_snapshots(written.collect(), k, dim))
+            snaps = snapshots.get(r["run_id"])
             if not snaps:
                 continue
             j = max(snaps)
@@ -286,21 +307,6 @@ def resume_fit_variance_runs(spark: SparkSession, base: str, out_root: str | Non
 RESUMED_SCHEMA = "run_id bigint, iteration int, cluster_id int, centroid array<double>, resumed_from int"
 
 
-def _complete_snapshots(rows, k: int, dim: int) -> dict[int, dict[int, list[float]]]:
-    """Complete snapshots among parsed rows: {iteration: {cluster_id: centroid}}."""
-    import math
-
-    by_iteration: dict[int, dict[int, list[float]]] = {}
-    for row in rows:
-        by_iteration.setdefault(int(row["iteration"]), {})[int(row["cluster_id"])] = list(row["centroid"])
-    done = {}
-    for it, cents in by_iteration.items():
-        if sorted(cents) == list(range(k)) and all(
-                len(c) == dim and all(v is not None and math.isfinite(v) for v in c) for c in cents.values()):
-            done[it] = cents
-    return done
-
-
 def _already_stopped(pts: DataFrame, r, before: dict, after: dict, k: int, dim: int) -> bool:
     total = sum(sum((a - b) ** 2 for a, b in zip(before[i], after[i])) for i in before if i in after)
     tol = r["tol"]
