@@ -63,11 +63,12 @@ def field_problem(trimmed: Column) -> Column:
 
     ``not_finite`` for NaN/infinity spellings and for decimals that overflow to
     infinity, ``not_a_number`` for anything else that is not a decimal number
-    (the empty field included).  Each pattern is tested once per field.
+    (the empty field included).  A finite decimal number takes one pattern test and one cast.
     """
     in_range = F.coalesce(F.abs(trimmed.try_cast("double")) <= F.lit(LARGEST_DOUBLE), F.lit(False))
     return (
-        F.when(is_non_finite_word(trimmed), F.lit("not_finite"))
+        F.when(is_decimal(trimmed) & in_range, F.lit(None).cast("string"))
+        .when(is_non_finite_word(trimmed), F.lit("not_finite"))
         .when(~is_decimal(trimmed), F.lit("not_a_number"))
-        .when(~in_range, F.lit("not_finite"))
+        .otherwise(F.lit("not_finite"))
     )

@@ -25,8 +25,8 @@ def shortest_double(x: float) -> str:
         return "NaN"
     if math.isinf(x):
         return "Infinity" if x > 0 else "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    if 1e-3 <= abs(x) < 1e7 or x == 0.0:
+        return repr(x)  # plain notation in this range
     sign = "-" if x < 0 else ""
     text = repr(abs(x))
     mantissa, _, exp = text.partition("e")
@@ -36,21 +36,14 @@ def shortest_double(x: float) -> str:
     stripped = digits.lstrip("0")
     position -= len(digits) - len(stripped)
     digits = stripped.rstrip("0") or "0"
-    if 1e-3 <= abs(x) < 1e7:
-        if position <= 0:
-            body = "0." + "0" * (-position) + digits
-        elif position >= len(digits):
-            body = digits + "0" * (position - len(digits)) + ".0"
-        else:
-            body = digits[:position] + "." + digits[position:]
-    else:
-        body = digits[0] + "." + (digits[1:] or "0") + "E" + str(position - 1)
-    return sign + body
+    return sign + digits[0] + "." + (digits[1:] or "0") + "E" + str(position - 1)
 
 
 @F.pandas_udf(T.StringType())
 def _format_double(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else shortest_double(float(v)))
+    # Each distinct value is written once; its bits tell -0.0 from 0.0.
+    codes, distinct = pd.factorize(values.to_numpy(dtype="float64").view("int64"))
+    return pd.Series([shortest_double(v) for v in distinct.view("float64").tolist()], dtype=object).take(codes)
 
 
 @F.pandas_udf(T.StringType())

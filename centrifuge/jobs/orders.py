@@ -22,15 +22,16 @@ def fit_lineitem_measures(spark: SparkSession, base: str, k: int = 5, max_iter:
 
 
 def lineitem_text_lines(lineitem: DataFrame) -> DataFrame:
-    """Order-line points as ``f1,f2,f3,f4,label`` text, ordered as the points.
+    """Order-line points as ``f1,f2,f3,f4,label`` text, sorted as the points.
 
     Numbers are written in shortest round-trip form; a null return flag
     becomes an empty label and commas or line breaks in it become spaces.
     """
-    pts = lineitem_points(lineitem)
+    # Sorted first: a global sort reads its input twice, and numbers are smaller than their text.
+    pts = lineitem_points(lineitem).orderBy(*LINEITEM_ORDER)
     label = F.regexp_replace(F.coalesce(F.col("l_returnflag"), F.lit("")), r"[,\r\n]", " ")
     line = F.concat_ws(",", *[format_double(F.col(c)) for c in LINEITEM_MEASURES], label)
-    return pts.select(*LINEITEM_ORDER, line.alias("value"))
+    return pts.select(line.alias("value"))
 
 
 def lineitem_text_round_trip_fit(spark: SparkSession, base: str, k: int = 5, max_iter: int = 30,
@@ -40,7 +41,7 @@ def lineitem_text_round_trip_fit(spark: SparkSession, base: str, k: int = 5, max
     lines = lineitem_text_lines(table(spark, base, "lineitem"))
     # A global sort writes part files whose names follow the order; reading
     # orders lines by (file, split, position), which restores it.
-    lines.orderBy(*LINEITEM_ORDER).select("value").write.mode("error").text(folder)
+    lines.write.mode("error").text(folder)
     pts = read_labeled_points(spark, folder, n_fields=len(LINEITEM_MEASURES) + 1)
     return fit(pts, k, max_iter=max_iter, id_col="id").centroids_frame(spark)
 

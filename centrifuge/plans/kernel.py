@@ -14,6 +14,10 @@ the same order of operations as the Catalyst expressions in
 :mod:`centrifuge.functions.distances`, so both forms pick the same centroid.
 A point goes to the lowest cluster id among equal distances.
 
+Points come as rows with a feature vector each or, for loops that pass over them
+many times, as :func:`point_blocks`, which spare every pass the handling of
+single rows.
+
 The task function is a closure that imports only NumPy and PyArrow, so
 Python workers need nothing from this package on their path.
 """
@@ -32,6 +36,7 @@ STAT_SQ_DISTANCE = -2
 STAT_CHANGED = -3
 
 PARTIALS_SCHEMA = "model int, cluster_id int, stat int, value double"
+BLOCKS_SCHEMA = "`{name}` struct<width: int, numbers: binary>"
 CANDIDATES_SCHEMA = "model int, point_id {id_type}, sq_distance double, cluster_id int, features array<double>"
 
 # Centroid payloads above this many bytes travel as a broadcast variable
@@ -39,6 +44,8 @@ CANDIDATES_SCHEMA = "model int, point_id {id_type}, sq_distance double, cluster_
 CLOSURE_PAYLOAD_LIMIT = 1 << 20
 # Points whose distances are computed at a time, so that the work stays in the processor's cache.
 BLOCK_ROWS = 8192
+# Numbers in one stored block of points.
+BLOCK_VALUES = 800_000
 
 
 @dataclass
@@ -95,6 +102,51 @@ def point_matrix(vectors) -> np.ndarray:
     return np.asfortranarray(flat.reshape(len(vectors), -1))
 
 
+def point_blocks(points: DataFrame, features_col: str = "features") -> DataFrame:
+    """The points of each partition as matrices of many rows, stored column by column in ``features_col``.
+
+    Null, ragged and non-finite points raise.
+    """
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def block(parts):
+            x = np.concatenate(parts)
+            matrix = pa.StructArray.from_arrays([pa.array([x.shape[1]], pa.int32()), pa.array([x.tobytes("F")], pa.binary())],
+                                                names=["width", "numbers"])
+            return pa.RecordBatch.from_arrays([matrix], names=[features_col])
+
+        held, count = [], 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = point_matrix(batch.column(0))
+            size = max(1, BLOCK_VALUES // max(1, x.shape[1]))
+            for start in range(0, len(x), size):
+                part = x[start:start + size]
+                if held and count + len(part) > size:
+                    yield block(held)
+                    held, count = [], 0
+                held.append(part)
+                count += len(part)
+        if held:
+            yield block(held)
+
+    return points.select(features_col).mapInArrow(run, BLOCKS_SCHEMA.format(name=features_col))
+
+
+def matrices(column):
+    """The points in an Arrow column of feature vectors or of blocks, as matrices."""
+    import pyarrow as pa
+
+    if not pa.types.is_struct(column.type):
+        yield point_matrix(column)
+        return
+    for width, numbers in zip(column.field(0).to_pylist(), column.field(1)):
+        yield np.frombuffer(numbers.as_buffer(), dtype=np.float64).reshape((-1, width), order="F")
+
+
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each row's nearest centroid (the first on ties) and the squared distance to it."""
     best = np.full(len(x), np.inf)
@@ -127,11 +179,7 @@ def _task_function(load, grouped: bool, mode: str):
             by_group.setdefault(m[1], []).append(m)
         partial = {}
         candidates = {}
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x_all = point_matrix(batch.column(0))
+        for batch, x_all in ((batch, x) for batch in batches if batch.num_rows for x in matrices(batch.column(0))):
             point_ids = batch.column(2).to_numpy(zero_copy_only=False) if mode == "candidates" else None
             if grouped:
                 encoded = batch.column(1).dictionary_encode()

@@ -48,6 +48,7 @@ from centrifuge.plans.kernel import (
     farthest_candidates,
     partial_rows_bound,
     partial_statistics,
+    point_blocks,
     task_partials,
 )
 
@@ -63,6 +64,8 @@ PASS_VALUE_BUDGET = 4_000_000
 DIRECT_PARTIAL_ROWS = 200_000
 # Numbers per Arrow batch handed to the kernel (rows = this / feature width).
 ARROW_BATCH_VALUES = 800_000
+# Bytes per Arrow batch; a batch of stored blocks has few rows, but large ones.
+ARROW_BATCH_BYTES = 32 << 20
 
 
 @dataclass
@@ -203,6 +206,26 @@ class _State:
         self.tol = spec.tol if spec.tol is not None else DEFAULT_TOL[spec.stop]
 
 
+def _cached(points: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the points read from a new cache, and the cached frame to release.
+
+    The cache compresses plain columns only, so the fields of a struct are stored
+    apart: the id of a text line repeats the path of its file.
+    """
+    stored, read = [], []
+    for name in columns:
+        kind = points.schema[name].dataType
+        if isinstance(kind, T.StructType):
+            fields = {f.name: f"{name}_{i}_{f.name}" for i, f in enumerate(kind)}
+            stored += [F.col(name)[field].alias(flat) for field, flat in fields.items()]
+            read.append(F.struct(*(F.col(flat).alias(field) for field, flat in fields.items())).alias(name))
+        else:
+            stored.append(F.col(name))
+            read.append(F.col(name))
+    cache = points.select(*stored).persist(StorageLevel.MEMORY_AND_DISK)
+    return cache.select(*read), cache
+
+
 def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, list[DataFrame]]:
     """Cache the points for the loop, spread over at least every core; also returns what to release.
 
@@ -214,28 +237,44 @@ def _persisted(points: DataFrame, needed: list[str]) -> tuple[DataFrame, list[Da
     columns = list(dict.fromkeys(needed))
     if points.storageLevel == StorageLevel.NONE:
         # Only the columns the loop reads reach the scan and the cache.
-        points = points.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-        owned.append(points)
+        points, cache = _cached(points, columns)
+        owned.append(cache)
     cores = points.sparkSession.sparkContext.defaultParallelism
     if points.rdd.getNumPartitions() < cores:
-        points = points.select(*columns).repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-        owned.append(points)
+        points, cache = _cached(points.select(*columns).repartition(cores), columns)
+        owned.append(cache)
     return points, owned
 
 
 @contextmanager
 def _arrow_batches(spark: SparkSession, width: int):
-    """Hand the kernel Arrow batches of about ARROW_BATCH_VALUES numbers."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(max(10_000, ARROW_BATCH_VALUES // max(width, 1))))
+    """Hand the kernel Arrow batches of about ARROW_BATCH_VALUES numbers, and of ARROW_BATCH_BYTES at most."""
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": max(10_000, ARROW_BATCH_VALUES // max(width, 1)),
+                "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BATCH_BYTES}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def _pass_input(points: DataFrame, features_col: str, group_col: str | None):
+    """What every pass reads: the cached points or, where no group column tells them apart, blocks of them."""
+    if group_col is not None:
+        yield points
+        return
+    blocks = point_blocks(points, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
 
 
 def _collect_stats(points, states, features_col, group_col, with_prev):
@@ -390,12 +429,12 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
         else:
             s.threshold = s.tol * float(np.mean(variances[s.spec.group][: s.dim]))
 
-    with _arrow_batches(points.sparkSession, max(s.dim for s in states)):
+    with _arrow_batches(points.sparkSession, max(s.dim for s in states)), _pass_input(points, features_col, group_col) as scan:
         while True:
             active = [s for s in states if not s.done]
             if not active:
                 break
-            stats = _collect_stats(points, active, features_col, group_col,
+            stats = _collect_stats(scan, active, features_col, group_col,
                                    lambda s: s.spec.stop == "variance" and s.prev_centroids is not None)
             relocations = []
             updates = {}
@@ -436,7 +475,7 @@ def _fit_batch(points, batch, results, id_col, features_col, group_col, order_co
                     s.done, s.converged = True, True
                 elif s.spec.max_iter is not None and s.iterations >= s.spec.max_iter:
                     s.done = True
-        final = _collect_stats(points, states, features_col, group_col, lambda s: False)
+        final = _collect_stats(scan, states, features_col, group_col, lambda s: False)
         for s in states:
             sizes = final[s.index].counts.astype(np.int64)
             results[s.index] = FitResult(s.spec, s.dim, s.threshold, s.iterations, s.converged, s.history, sizes, final[s.index].sq_distances)

@@ -7,6 +7,7 @@ models fitted in several batches.
 
 import numpy as np
 import pytest
+from pyspark.sql import types as T
 
 from centrifuge.plans import kernel, lloyd
 from centrifuge.plans.lloyd import FitSpec, fit_many
@@ -61,3 +62,28 @@ def test_inputs_cached_by_the_caller_in_one_partition(spark, baseline):
         _same(fit_many(points, [FitSpec(**{**s.__dict__}) for s in SPECS]), baseline)
     finally:
         points.unpersist()
+
+
+def test_passes_read_blocks_of_points(spark, baseline, monkeypatch):
+    monkeypatch.setattr(kernel, "BLOCK_VALUES", 60, raising=False)
+    read, collect = [], lloyd._collect_stats
+
+    def counted(scan, *args):
+        read.append(scan.count())
+        return collect(scan, *args)
+
+    monkeypatch.setattr(lloyd, "_collect_stats", counted)
+    _same(_fits(spark), baseline)
+    assert 6 <= max(read) <= 60  # 600 points
+
+
+def test_struct_ids_are_cached_field_by_field(spark):
+    rows = [((f, p), [float(10 * f + p)]) for f in range(2) for p in range(3)]
+    points = spark.createDataFrame(rows, "id struct<file: int, pos: int>, features array<double>")
+    view, cache = lloyd._cached(points, ["id", "features"])
+    try:
+        assert not any(isinstance(f.dataType, T.StructType) for f in cache.schema)
+        assert view.dtypes == points.dtypes
+        assert [(tuple(r["id"]), r["features"]) for r in view.orderBy("id").collect()] == rows
+    finally:
+        cache.unpersist()

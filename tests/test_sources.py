@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from centrifuge.functions.text import shortest_double
+from centrifuge.functions.text import format_double, shortest_double
+from centrifuge.jobs.orders import lineitem_text_lines
 from centrifuge.sources.landed import (
     classify_labeled,
     classify_unlabeled,
@@ -96,6 +97,22 @@ def test_shortest_text_round_trips(x):
     assert ("E" in text) == (not (1e-3 <= abs(x) < 1e7) and x != 0)
 
 
+def test_number_columns_as_text(spark):
+    values = [0.5, 0.0, -0.0, 0.5, 1e-4, float("nan"), 1e7]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double").coalesce(1)
+    assert [r["t"] for r in rows.select("i", format_double("x").alias("t")).orderBy("i").collect()] \
+        == ["0.5", "0.0", "-0.0", "0.5", "1.0E-4", "NaN", "1.0E7"]
+
+
+def test_order_lines_are_sorted_before_they_become_text(spark):
+    rows = [(2, 1, 5.0, 1e7, 0.0, 0.05, "A,B"), (1, 2, 3.0, 0.1, 0.1, 0.0, None), (1, 1, 4.0, 2.5, 0.0, 0.0, "N")]
+    lines = lineitem_text_lines(spark.createDataFrame(
+        rows, "l_orderkey long, l_linenumber int, l_quantity double, l_extendedprice double, l_discount double, l_tax double, l_returnflag string"))
+    assert [r["value"] for r in lines.collect()] == ["4.0,2.5,0.0,0.0,N", "3.0,0.1,0.1,0.0,", "5.0,1.0E7,0.0,0.05,A B"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("rangepartitioning")  # the sort would write each text twice
+
+
 def test_centroid_text_formats(spark, tmp_path):
     cents = spark.createDataFrame([(0, [1 / 3, 1e-4, 1e7]), (1, [-0.5, 2.0, 6e9])], "cluster_id int, centroid array<double>")
     write_centroids_tuples(cents, str(tmp_path / "t"))
